@@ -86,26 +86,32 @@ def lead_time_stats(inputs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
     )
 
 
-def policy_stats(inputs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Demand and lead-time statistics per key from a single scan.
+def policy_day_parts(inputs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Per (key, day): the day's units and the count, sum and central second
+    moment of its lead times.  Lines without a parsed day form a NULL day.
 
-    The straightforward form (``demand_stats`` joined with ``lead_time_stats``)
-    reads the input twice.  Here one aggregate per (key, day) carries the
-    day's units together with the count, sum and central second moment of its
-    lead times; a second, small aggregate per key pools them.  The NULL-day
-    group feeds lead time only, and keys without a parsed day are dropped, as
-    the inner join of the two-scan form would drop them.
+    These parts merge by addition, so they can be kept as streaming state and
+    updated by late lines before ``pool_policy_parts`` finishes the statistics.
     """
-    keys = list(keys)
     lead = F.col("days_for_shipping_real")
-    per_day = inputs.groupBy(*keys, "order_date").agg(
+    return inputs.groupBy(*keys, "order_date").agg(
         F.sum("order_item_quantity").alias("units"),
         F.count(lead).alias("n"),
         F.sum(lead).alias("s"),
         (F.var_pop(lead) * F.count(lead)).alias("m2"),
     )
+
+
+def pool_policy_parts(parts: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Demand and lead-time statistics per key from ``policy_day_parts`` rows.
+
+    Demand is over the dated parts only; lead time pools every part, using
+    ``M2 = sum(m2_d) + sum(s_d^2 / n_d) - (sum s_d)^2 / N``.  Keys without a
+    parsed day are dropped.
+    """
+    keys = list(keys)
     dated_units = F.when(F.col("order_date").isNotNull(), F.col("units"))
-    pooled = per_day.groupBy(*keys).agg(
+    pooled = parts.groupBy(*keys).agg(
         F.count("order_date").alias("observed_days"),
         F.avg(dated_units).alias("avg_daily_demand"),
         F.coalesce(F.stddev_samp(dated_units), F.lit(0.0)).alias("std_daily_demand"),
@@ -126,6 +132,19 @@ def policy_stats(inputs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataF
     )
 
 
+def policy_stats(inputs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Demand and lead-time statistics per key from a single scan.
+
+    The straightforward form (``demand_stats`` joined with ``lead_time_stats``)
+    reads the input twice.  Here one aggregate per (key, day) carries the
+    day's units together with the count, sum and central second moment of its
+    lead times; a second, small aggregate per key pools them.  The NULL-day
+    group feeds lead time only, and keys without a parsed day are dropped, as
+    the inner join of the two-scan form would drop them.
+    """
+    return pool_policy_parts(policy_day_parts(inputs, keys), keys)
+
+
 def stock_levels(
     avg_d: Column,
     std_d: Column,

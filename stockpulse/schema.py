@@ -145,3 +145,14 @@ POLICY_COLUMNS = (
     "cycle_stock",
     "rop",
 )
+
+# Schema of the raw order-line feed as delivered in extract files.
+RAW_ORDER_LINES_DDL = (
+    "order_item_id bigint, order_id bigint, order_date_dateorders string, category_id bigint, "
+    "category_name string, department_name string, product_card_id bigint, product_name string, "
+    "order_item_quantity string, order_item_product_price string, order_item_discount_rate string, "
+    "order_item_discount string, order_item_total string, sales string, order_profit_per_order string, "
+    "order_item_profit_ratio string, days_for_shipping_real string, days_for_shipment_scheduled string, "
+    "order_status string, shipping_mode string, customer_id bigint, customer_country string, "
+    "order_country string, market string, ingested_at timestamp_ntz, source_file string"
+)

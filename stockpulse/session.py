@@ -58,5 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A folder for one job's outputs in this run, under the checkpoint root."""
-    return os.path.join(checkpoint_root(spark), f"stockpulse-{RUN_ID}", name)
+    """A new folder for one call's outputs, under the checkpoint root.
+
+    Every call gets its own folder, so a job never appends to or overwrites
+    what another call wrote.
+    """
+    return os.path.join(checkpoint_root(spark), f"stockpulse-{RUN_ID}", f"{name}-{uuid.uuid4().hex[:8]}")
