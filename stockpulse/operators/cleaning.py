@@ -14,22 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse import schema
-from stockpulse.functions.text import clean_text, decimal_text_to_double, leading_mdy_date
-
-
-def _numeric(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, T.StringType):
-        return decimal_text_to_double(name)
-    if isinstance(dtype, (T.NumericType,)):
-        return F.col(name).cast("double")
-    return decimal_text_to_double(F.col(name).cast("string"))
-
-
-def _text(df: DataFrame, name: str) -> Column:
-    if isinstance(df.schema[name].dataType, T.StringType):
-        return clean_text(name)
-    return F.col(name)
+from stockpulse.functions.text import (
+    decimal_text_to_double,
+    nan_to_null,
+    parse_decimal,
+    parse_leading_mdy,
+    strip_text,
+)
 
 
 def clean_lines(
@@ -49,21 +40,40 @@ def clean_lines(
     - ``order_date``: the day of a leading ``M/d/yyyy`` in the date text, added
       right after the text column, which is kept.  A typed ``order_date``
       column that is already present is kept as it is.
+
+    Two stacked projections: the first strips each text column once, the
+    second reads values from the stripped text.  Catalyst keeps them apart
+    because a stripped value is used more than once, so no column is stripped
+    twice and the generated code stays small.
     """
     text_columns = set(text_columns)
     numeric_columns = set(numeric_columns)
     has_date = date_column in df.columns
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    cleaned_names = [c for c in df.columns if c in text_columns or c in numeric_columns]
+    stripped = df.select(
+        *[
+            strip_text(c).alias(c) if c in cleaned_names and isinstance(kinds[c], T.StringType) else F.col(c)
+            for c in df.columns
+        ]
+    )
     out: list[Column] = []
     for name in df.columns:
+        is_text = isinstance(kinds[name], T.StringType)
         if name in numeric_columns:
-            out.append(_numeric(df, name).alias(name))
-        elif name in text_columns:
-            out.append(_text(df, name).alias(name))
+            if is_text:
+                out.append(parse_decimal(name).alias(name))
+            elif isinstance(kinds[name], T.NumericType):
+                out.append(F.col(name).cast("double").alias(name))
+            else:
+                out.append(decimal_text_to_double(F.col(name).cast("string")).alias(name))
+        elif name in text_columns and is_text:
+            out.append(nan_to_null(name).alias(name))
         else:
             out.append(F.col(name))
         if name == date_text_column and not has_date:
-            out.append(leading_mdy_date(name).alias(date_column))
-    return df.select(*out)
+            out.append(parse_leading_mdy(name).alias(date_column))
+    return stripped.select(*out)
 
 
 def clean_order_lines(raw: DataFrame) -> DataFrame:

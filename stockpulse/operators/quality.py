@@ -12,7 +12,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,35 +146,71 @@ class ValidationMetrics:
         return self.rows - self.distinct_order_ids
 
 
-def validation_metrics(raw: DataFrame, key: str = "order_id") -> ValidationMetrics:
-    """Every figure the load checks, from one aggregate over the source.
-
-    The raw text of each numeric column is carried next to its cleaned value
-    in one projection, so nulls, negatives, coercions and repeated keys all
-    come from a single scan.
-    """
+def _paired(raw: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Clean lines with each numeric column's raw text carried alongside as ``raw__<name>``."""
     from stockpulse.operators.cleaning import clean_lines
 
     numeric = [c for c in schema.NUMERIC_COLUMNS if c in raw.columns]
-    paired = clean_lines(raw.select("*", *[F.col(c).alias(f"raw__{c}") for c in numeric]))
+    return clean_lines(raw.select("*", *[F.col(c).alias(f"raw__{c}") for c in numeric])), numeric
+
+
+def _check_aggregates(raw: DataFrame, paired: DataFrame, numeric: list[str]) -> list[Column]:
     required = [c for c in schema.REQUIRED_COLUMNS if c in paired.columns]
     negatives = [c for c in schema.NON_NEGATIVE_COLUMNS if c in paired.columns]
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in required]
     aggs += [F.count_if(F.col(c) < 0).alias(f"neg__{c}") for c in negatives]
     aggs += [F.count_if(_as_text_coerced(raw, c, f"raw__{c}")).alias(f"coerced__{c}") for c in numeric]
-    aggs += [F.count_distinct(F.struct(F.col(key))).alias("distinct_keys")]
-    row = paired.agg(*aggs).first()
-    rows = int(row["rows"])
+    return aggs
+
+
+def _metrics(values: dict, distinct_keys: int) -> ValidationMetrics:
+    rows = int(values["rows"])
+    nulls = {k[len("null__"):]: v for k, v in values.items() if k.startswith("null__")}
     return ValidationMetrics(
         rows=rows,
-        null_pct={c: (round(100.0 * row[f"null__{c}"] / rows, 2) if rows else None) for c in required},
-        negative_counts={c: int(row[f"neg__{c}"]) for c in negatives},
-        coerced_counts={c: int(row[f"coerced__{c}"]) for c in numeric},
-        distinct_order_ids=int(row["distinct_keys"]),
+        null_pct={c: (round(100.0 * n / rows, 2) if rows else None) for c, n in nulls.items()},
+        negative_counts={k[len("neg__"):]: int(v) for k, v in values.items() if k.startswith("neg__")},
+        coerced_counts={k[len("coerced__"):]: int(v) for k, v in values.items() if k.startswith("coerced__")},
+        distinct_order_ids=int(distinct_keys),
     )
 
 
+def validation_metrics(raw: DataFrame, key: str = "order_id") -> ValidationMetrics:
+    """Every figure the load checks, from one aggregate over the source.
+
+    The raw text of each numeric column is carried next to its cleaned value
+    in one projection, so nulls, negatives, coercions and repeated keys all
+    come from a single scan.
+    """
+    paired, numeric = _paired(raw)
+    aggs = _check_aggregates(raw, paired, numeric) + [F.count_distinct(F.struct(F.col(key))).alias("distinct_keys")]
+    row = paired.agg(*aggs).first().asDict()
+    return _metrics(row, row.pop("distinct_keys"))
+
+
+def observed_clean_lines(raw: DataFrame) -> tuple[DataFrame, Observation]:
+    """Clean lines with the load's checks attached as an ``Observation``.
+
+    The checks (rows, nulls, negatives, coercions) are computed by the same
+    pass that writes the clean lines; read them with ``observed_metrics``
+    after that action.
+    """
+    from stockpulse.operators.cleaning import clean_order_lines
+
+    paired, numeric = _paired(raw)
+    observation = Observation("feed_checks")
+    observed = paired.observe(observation, *_check_aggregates(raw, paired, numeric))
+    fact = clean_order_lines(raw).columns
+    return observed.select(*fact), observation
+
+
+def observed_metrics(observation: Observation, staged: DataFrame, key: str = "order_id") -> ValidationMetrics:
+    """Metrics of an observed load, with distinct keys counted on the staged rows."""
+    distinct = staged.agg(F.count_distinct(F.struct(F.col(key)))).first()[0]
+    return _metrics(dict(observation.get), distinct)
+
+
 def log_validation(metrics: ValidationMetrics, warn_pct: float = schema.NULL_WARNING_PCT) -> None:
     """Log null shares (warning above ``warn_pct``), coercions and repeated ids."""
     for c, pct in metrics.null_pct.items():

@@ -19,15 +19,11 @@ from stockpulse.operators.cleaning import clean_order_export, clean_order_lines
 from stockpulse.plans.cleaned import CLEAN_EXPORT_SQL, CLEAN_LINES_SQL, order_lines_clean, with_clean
 from stockpulse.plans.kpis import rounded_sql
 from stockpulse.session import run_folder
+from stockpulse.sources.facts import read_fact_table, write_fact_table
 from stockpulse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Columns the fact table is clustered by, so scans filtered on a category or
-# a range of days skip the files and row groups outside it.
-FACT_LAYOUT = ("category_name", "order_date")
-
-
 @dataclass
 class IngestResult:
     """What a load wrote and what it checked."""
@@ -38,7 +34,7 @@ class IngestResult:
 
 
 def validate_feed(raw: DataFrame, strict: bool = True) -> quality.ValidationMetrics:
-    """Check a raw feed before loading it.
+    """Check a raw feed without loading it.
 
     Fails, naming them all, when required columns are missing; gathers nulls,
     negatives, coercions and repeated order ids in one pass; fails when any
@@ -48,36 +44,55 @@ def validate_feed(raw: DataFrame, strict: bool = True) -> quality.ValidationMetr
     metrics = quality.validation_metrics(raw)
     quality.log_validation(metrics)
     if strict:
-        for c in schema.NON_NEGATIVE_COLUMNS:
-            n = metrics.negative_counts.get(c, 0)
-            if n:
-                raise ValueError(f"negative values in {c}: {n} rows; nothing was written")
+        _require_non_negative(metrics)
     return metrics
 
 
-def write_fact_table(clean: DataFrame, path: str, layout: tuple[str, ...] = FACT_LAYOUT) -> None:
-    """Overwrite the fact table at ``path``, clustered by ``layout``.
+def _require_non_negative(metrics: quality.ValidationMetrics) -> None:
+    for c in schema.NON_NEGATIVE_COLUMNS:
+        n = metrics.negative_counts.get(c, 0)
+        if n:
+            raise ValueError(f"negative values in {c}: {n} rows; the fact table was not written")
+
 
-    Range partitioning on (category, day) splits a hot category over many
-    files by day, and sorting within each file keeps Parquet min/max
-    statistics tight for both columns.
+def stage_clean_lines(spark: SparkSession, raw: DataFrame, staging_path: str) -> tuple[DataFrame, quality.ValidationMetrics]:
+    """Clean the raw feed in one pass into a typed staging table and return it with its checks.
+
+    The checks ride on the same pass as an ``Observation``; only the count of
+    distinct order ids reads the (typed, much smaller) staged rows again.  The
+    staging table sits in the shared checkpoint folder, so it survives the
+    loss of an executor and cuts the lineage to the raw text.
     """
-    (
-        clean.repartitionByRange(*layout)
-        .sortWithinPartitions(*layout)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    quality.require_columns(raw)
+    clean, observation = quality.observed_clean_lines(raw)
+    clean.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    metrics = quality.observed_metrics(observation, staged)
+    quality.log_validation(metrics)
+    return staged, metrics
 
 
-def ingest_order_lines(spark: SparkSession, raw: DataFrame, table_path: str, strict: bool = True) -> IngestResult:
+def ingest_order_lines(
+    spark: SparkSession,
+    raw: DataFrame,
+    table_path: str,
+    strict: bool = True,
+    staging_path: str | None = None,
+) -> IngestResult:
     """Clean, validate, write and reconcile the order-line fact table.
 
-    A rerun with the same feed leaves the same table.  In strict mode a
-    stored row count that differs from the source count raises.
+    The feed is cleaned once into a staging table, the checks are applied,
+    and only then is the fact table overwritten, clustered by category and
+    order day.  A rerun with the same feed leaves the same table.  In strict
+    mode negative quantities or lead times fail the load before the fact
+    table is touched, and a stored row count that differs from the source
+    count raises.
     """
-    metrics = validate_feed(raw, strict=strict)
-    write_fact_table(clean_order_lines(raw), table_path)
+    staging = staging_path or run_folder(spark, "staging/order_lines")
+    staged, metrics = stage_clean_lines(spark, raw, staging)
+    if strict:
+        _require_non_negative(metrics)
+    write_fact_table(staged, table_path)
     stored = spark.read.parquet(table_path)
     recon = quality.load_reconciliation(spark, metrics.rows, stored)
     if strict:
@@ -95,12 +110,6 @@ def ingest_order_export(spark: SparkSession, raw: DataFrame, table_path: str, st
     return IngestResult(table_path, metrics, quality.load_reconciliation(spark, metrics.rows, stored))
 
 
-def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact table in fact-table column order."""
-    stored = spark.read.parquet(path)
-    return stored.select(*[c for c in schema.FACT_COLUMNS if c in stored.columns])
-
-
 def order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the feed of ``base_dir`` into this run's fact table and return the stored rows."""
     result = ingest_order_lines(spark, read_table(spark, base_dir, "order_lines"), run_folder(spark, "fact/order_lines"))

@@ -22,7 +22,8 @@ from stockpulse.operators import demand, forecast, margins, reliability
 from stockpulse.operators import policy as policy_ops
 from stockpulse.operators import policy_views
 from stockpulse.plans.cleaned import order_lines_clean
-from stockpulse.plans.ingest import ingest_order_lines, read_fact_table
+from stockpulse.plans.ingest import ingest_order_lines
+from stockpulse.sources.facts import read_fact_table
 from stockpulse.plans.policy import INVENTORY_POLICY_SQL
 from stockpulse.session import run_folder
 from stockpulse.sources import files
