@@ -205,13 +205,15 @@ def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_nightly(spark, read_table(spark, base_dir, "order_lines"), run_folder(spark, "nightly"))
 
 
-# The published policy file read back, in DuckDB SQL.
+def _two_decimals_sql(col: str) -> str:
+    return f"CAST(CAST(CAST({col} AS DECIMAL(38, 12)) AS DECIMAL(38, 2)) AS VARCHAR) AS {col}"
+
+
+# The published policy file read back, in DuckDB SQL: numbers rounded half up
+# to two decimals, as text.
 POLICY_CSV_EXPORT_SQL = f"""
 WITH p AS ({INVENTORY_POLICY_SQL})
-SELECT category_name, printf('%.2f', avg_daily_demand) AS avg_daily_demand,
-       printf('%.2f', std_daily_demand) AS std_daily_demand, printf('%.2f', avg_lead_time) AS avg_lead_time,
-       printf('%.2f', std_lead_time) AS std_lead_time, printf('%.2f', safety_stock) AS safety_stock,
-       printf('%.2f', cycle_stock) AS cycle_stock, printf('%.2f', rop) AS rop
+SELECT category_name, {", ".join(_two_decimals_sql(c) for c in schema.POLICY_COLUMNS[1:])}
 FROM p"""
 
 # The policy rows published by the policy refresh, in DuckDB SQL.
