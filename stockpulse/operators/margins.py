@@ -33,13 +33,18 @@ def inventory_health(lines: DataFrame, key: str = "category_name") -> DataFrame:
 
 
 def margin_quadrants(lines: DataFrame, key: str = "category_name") -> DataFrame:
-    """Sales-by-margin quadrant per category and a flag for mean profit at or below 0.
+    """Sales-by-margin quadrant per category and a flag for mean profit at or below 0."""
+    return quadrants_from_totals(category_totals(lines, key), key)
+
+
+def quadrants_from_totals(category_sums: DataFrame, key: str = "category_name") -> DataFrame:
+    """Quadrants from ``category_totals`` rows.
 
     The cutoffs are the medians over categories of total sales and of margin.
     They come from scalar subqueries over the per-category table, so no join
     or driver round trip is needed.  High means strictly above the cutoff.
     """
-    totals = category_totals(lines, key).select(
+    totals = category_sums.select(
         key,
         "total_sales",
         safe_divide(F.col("margin_profit"), F.col("margin_sales")).alias("margin"),

@@ -160,7 +160,15 @@ def _check_aggregates(raw: DataFrame, paired: DataFrame, numeric: list[str]) ->
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in required]
     aggs += [F.count_if(F.col(c) < 0).alias(f"neg__{c}") for c in negatives]
-    aggs += [F.count_if(_as_text_coerced(raw, c, f"raw__{c}")).alias(f"coerced__{c}") for c in numeric]
+    # A present raw value whose clean value is NULL was not a number.
+    aggs += [
+        F.count_if(
+            F.col(f"raw__{c}").isNotNull() & F.col(c).isNull()
+            if isinstance(raw.schema[c].dataType, T.StringType)
+            else F.lit(False)
+        ).alias(f"coerced__{c}")
+        for c in numeric
+    ]
     return aggs
 
 

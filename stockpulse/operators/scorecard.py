@@ -24,8 +24,9 @@ def category_scorecard(lines: DataFrame, threshold: float = schema.BUFFER_CV_THR
     segments = demand.replenishment_segments(demand.volatility_units(lines), threshold).where(
         F.col("category_name").isNotNull()
     )
-    quadrants = margins.margin_quadrants(lines)
-    health = margins.inventory_health(lines)
+    totals = margins.category_totals(lines)
+    quadrants = margins.quadrants_from_totals(totals)
+    health = totals.select("category_name", "total_sales", "avg_profit")
     policy = policy_ops.inventory_policy(lines).select(
         "category_name", "rop", (F.col("safety_stock") > F.col("cycle_stock")).alias("high_risk")
     )

@@ -18,7 +18,7 @@ from stockpulse.functions.text import DECIMAL_TEXT, EDGE_WHITESPACE, LEADING_MDY
 from stockpulse.operators.cleaning import clean_order_export, clean_order_lines
 from stockpulse.session import run_folder
 from stockpulse.sources.facts import read_fact_table, write_fact_table
-from stockpulse.sources.tables import read_table
+from stockpulse.sources.tables import read_table, spread_for_cpu_work
 
 
 # Clean fact tables written in this process, by session and source files.
@@ -55,7 +55,7 @@ def order_lines_clean(spark: SparkSession, base_dir: str) -> DataFrame:
             _FACT_TABLES.pop(key, None)
     path = run_folder(spark, "fact/clean_order_lines")
     staging = run_folder(spark, "staging/clean_order_lines")
-    clean_order_lines(raw).write.mode("overwrite").parquet(staging)
+    clean_order_lines(spread_for_cpu_work(raw)).write.mode("overwrite").parquet(staging)
     write_fact_table(spark.read.parquet(staging), path)
     _FACT_TABLES[key] = path
     return read_fact_table(spark, path)

@@ -20,7 +20,7 @@ from stockpulse.plans.cleaned import CLEAN_EXPORT_SQL, CLEAN_LINES_SQL, order_li
 from stockpulse.plans.kpis import rounded_sql
 from stockpulse.session import run_folder
 from stockpulse.sources.facts import read_fact_table, write_fact_table
-from stockpulse.sources.tables import read_table
+from stockpulse.sources.tables import read_table, spread_for_cpu_work
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def stage_clean_lines(spark: SparkSession, raw: DataFrame, staging_path: str) ->
     loss of an executor and cuts the lineage to the raw text.
     """
     quality.require_columns(raw)
-    clean, observation = quality.observed_clean_lines(raw)
+    clean, observation = quality.observed_clean_lines(spread_for_cpu_work(raw))
     clean.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     metrics = quality.observed_metrics(observation, staged)

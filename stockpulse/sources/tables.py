@@ -15,3 +15,18 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of the folder lazily; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread_for_cpu_work(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy row work, if the scan cannot.
+
+    A source whose scan yields fewer splits than the cluster has cores (one
+    large row group, a single unsplittable file) would run per-row work such
+    as text cleaning in a few tasks; a round-robin repartition then spreads
+    it.  Sources with enough splits, as any large input has, pass unchanged,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from stockpulse import schema
 from stockpulse.operators import quality
@@ -135,4 +134,3 @@ def test_required_columns_report(spark):
     df = raw_rows(spark, [GOOD])
     rows = {r.column_name: r.present for r in quality.required_columns(spark, df.drop("sales")).collect()}
     assert rows == {c: c != "sales" for c in schema.REQUIRED_COLUMNS}
-    assert F  # functions module imported for readers extending these tests
