@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,7 +165,11 @@ def fit_series(
     def per_series(pdf):
         return frame(pdf, keys, horizon, min_days, opts, cutoff_column)
 
-    return daily.select(*keys, "ds", "y").groupBy(*keys).applyInPandas(per_series, out_schema)
+    # Drop short series before Python sees them.  The count is a window over
+    # the same keys the grouped map needs, so both share one shuffle.
+    days = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    eligible = daily.select(*keys, "ds", "y").withColumn("_days", days).where(F.col("_days") >= min_days)
+    return eligible.drop("_days").groupBy(*keys).applyInPandas(per_series, out_schema)
 
 
 FORECAST_COLUMNS = ("ds", "yhat", "yhat_lower", "yhat_upper", "trend", "weekly", "yearly")
@@ -230,8 +234,6 @@ def forecast_summary(lined_up: DataFrame, short: int = schema.SHORT_HORIZON_DAYS
     The first ``short`` future rows are taken by date rank, so a category
     without actuals (whose whole forecast is future) also gets its first days.
     """
-    from pyspark.sql import Window
-
     fut = future_rows(lined_up)
     nth = F.row_number().over(Window.partitionBy("category").orderBy("ds"))
     fut = fut.withColumn("nth", nth)
