@@ -41,15 +41,20 @@ def daily_demand(
     keys: Sequence[str] = DEFAULT_KEYS,
     *,
     excluded: Sequence[str] = schema.EXCLUDED_STATUSES,
+    categories: Sequence[str] | None = None,
 ) -> DataFrame:
     """Units per series and order day over valid lines: the forecast input.
 
     Lines need a valid status, every key and a parsed day.  Days whose sum is
     NULL or not above 0 are dropped, and days without lines get no row (no
-    zero fill).  Columns: keys, ``ds``, ``y``.
+    zero fill).  Columns: keys, ``ds``, ``y``.  ``categories`` keeps only those
+    categories; on the clustered fact table the filter reaches the Parquet
+    reader and skips other categories' row groups.
     """
     keys = list(keys)
     present = F.col("order_date").isNotNull()
+    if categories is not None:
+        present = present & F.col("category_name").isin(*categories)
     for k in keys:
         present = present & F.col(k).isNotNull()
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockpulse.operators import policy as ops
 from stockpulse.operators import policy_views as views
 from stockpulse.plans.cleaned import order_lines_clean, with_clean
+from stockpulse.sources import files
 from stockpulse.sources.snapshots import load_published_policy
 from stockpulse.sources.tables import read_table
 
@@ -67,6 +68,13 @@ def policy_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.policy_summary(inventory_policy(spark, base_dir), pattern="")
 
 
+def export_policy_view(policy: DataFrame, path: str, pattern: str = "", sort_by: str = "rop") -> DataFrame:
+    """Write the searched and ranked policy view as a labelled UTF-8 CSV; returns the view."""
+    view = views.policy_search(policy, pattern=pattern, sort_by=sort_by)
+    files.write_policy_view_csv(view, path)
+    return view
+
+
 def policy_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest published policy, lead-time deviation filled with 0."""
     return load_published_policy(read_table(spark, base_dir, "policy_snapshot"))

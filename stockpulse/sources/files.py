@@ -37,3 +37,52 @@ def read_policy_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a written policy file back, every column as text."""
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in schema.POLICY_COLUMNS])
     return spark.read.option("header", True).schema(text_schema).csv(path)
+
+
+# Display labels of the policy view's export, by policy column; std_lead_time
+# keeps its name.
+POLICY_VIEW_LABELS = {
+    "category_name": "Category",
+    "avg_daily_demand": "Avg Daily Demand",
+    "std_daily_demand": "σ Daily Demand",
+    "avg_lead_time": "Avg Lead Time (days)",
+    "safety_stock": "Safety Stock",
+    "cycle_stock": "Cycle Stock",
+    "rop": "ROP",
+}
+
+
+def write_policy_view_csv(view: DataFrame, path: str) -> None:
+    """Write a policy view (a searched and ranked policy) as a UTF-8 CSV with display labels.
+
+    The eight policy columns are written in view order (by ``rank`` when the
+    view has one), unrounded, with the labels of ``POLICY_VIEW_LABELS``.
+    """
+    ordered = view.orderBy("rank") if "rank" in view.columns else view
+    labelled = ordered.select(*[F.col(c).alias(POLICY_VIEW_LABELS.get(c, c)) for c in schema.POLICY_COLUMNS])
+    labelled.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+
+
+def read_policy_file(spark: SparkSession, path: str) -> DataFrame:
+    """A published policy CSV as numbers; an absent file gives an empty policy.
+
+    Older files without ``std_lead_time`` read it as 0.
+    """
+    from pyspark.errors import AnalysisException
+
+    numbers = [c for c in schema.POLICY_COLUMNS[1:]]
+    try:
+        raw = spark.read.option("header", True).csv(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        empty = "category_name string, " + ", ".join(f"{c} double" for c in numbers)
+        return spark.createDataFrame([], empty)
+    cols = [F.col("category_name")]
+    for c in numbers:
+        if c in raw.columns:
+            value = F.col(c).cast("double")
+            cols.append((F.coalesce(value, F.lit(0.0)) if c == "std_lead_time" else value).alias(c))
+        else:
+            cols.append(F.lit(0.0).alias(c))
+    return raw.select(*cols)
