@@ -92,7 +92,7 @@ def ingest_order_lines(
     staged, metrics = stage_clean_lines(spark, raw, staging)
     if strict:
         _require_non_negative(metrics)
-    write_fact_table(staged, table_path)
+    write_fact_table(staged, table_path, rows=metrics.rows)
     stored = spark.read.parquet(table_path)
     recon = quality.load_reconciliation(spark, metrics.rows, stored)
     if strict:

@@ -11,18 +11,32 @@ from stockpulse import schema
 FACT_LAYOUT = ("category_name", "order_date")
 
 
-def write_fact_table(clean: DataFrame, path: str, layout: tuple[str, ...] = FACT_LAYOUT, files: int | None = None) -> None:
+# Rows per fact-table file: about half a gigabyte of compressed Parquet.
+ROWS_PER_FILE = 5_000_000
+
+
+def fact_file_count(spark: SparkSession, rows: int) -> int:
+    """Files for ``rows`` rows: about ``ROWS_PER_FILE`` each, at least one per core."""
+    return max(-(-rows // ROWS_PER_FILE), spark.sparkContext.defaultParallelism, 1)
+
+
+def write_fact_table(
+    clean: DataFrame,
+    path: str,
+    layout: tuple[str, ...] = FACT_LAYOUT,
+    rows: int | None = None,
+) -> None:
     """Overwrite the fact table at ``path``, clustered by ``layout``.
 
     Range partitioning on (category, day) splits a hot category over many
     files by day, and sorting within each file keeps Parquet min/max
-    statistics tight for both columns.  ``files`` defaults to the session's
-    shuffle partition count, which the cluster sizes for its data; it is
-    passed explicitly so adaptive execution keeps the files apart for
-    parallel reads.
+    statistics tight for both columns.  The file count follows the row count
+    (counted here when not given), so files stay near half a gigabyte at any
+    scale; it is passed explicitly so adaptive execution keeps the files apart
+    for parallel reads.
     """
     spark = clean.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = fact_file_count(spark, clean.count() if rows is None else rows)
     (
         clean.repartitionByRange(n, *layout)
         .sortWithinPartitions(*layout)
