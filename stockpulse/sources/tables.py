@@ -30,3 +30,12 @@ def spread_for_cpu_work(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def run_sql(spark: SparkSession, query: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL with named parameters (``:name``) bound from ``args``.
+
+    DataFrames passed as keywords are referenced in the query as ``{name}``;
+    values are bound as parameters, never pasted into the text.
+    """
+    return spark.sql(query, args=args or {}, **tables)
