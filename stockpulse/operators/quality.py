@@ -90,15 +90,15 @@ def coerced(raw: Column | str) -> Column:
 def coercion_report(raw: DataFrame, columns: Sequence[str] = schema.NUMERIC_COLUMNS) -> DataFrame:
     """Per numeric column, present raw values that became NULL when read as numbers."""
     present = [c for c in columns if c in raw.columns]
-    counts = raw.agg(*[F.count_if(_as_text_coerced(raw, c, c)).alias(c) for c in present])
+    counts = raw.agg(*[F.count_if(_as_text_coerced(raw, c)).alias(c) for c in present])
     return _unpivot(counts, present, "coerced_to_null").select(
         "column_name", F.col("coerced_to_null").cast("long")
     )
 
 
-def _as_text_coerced(raw: DataFrame, name: str, column: str) -> Column:
+def _as_text_coerced(raw: DataFrame, name: str) -> Column:
     if isinstance(raw.schema[name].dataType, T.StringType):
-        return coerced(column)
+        return coerced(name)
     # Typed numbers need no coercion; only NaN and infinity would be lost.
     return F.lit(False)
 
