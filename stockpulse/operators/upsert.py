@@ -3,14 +3,16 @@
 Every row is a *version* of an order line: the feed's rows carry their
 arrival time, the delivery's rows their extraction time.  Per line id the
 latest version wins; on equal times the delivery wins; identical repeats are
-one version.  The merge is one shuffle by line id followed by a per-partition
-sort, the standard keep-latest pattern; Catalyst turns the ``rank = 1`` filter
-into a group limit so repeated versions are dropped before the shuffle too.
+one version.  The merge is an aggregate per line id that keeps the version
+with the greatest (time, origin): its map-side partial aggregate collapses
+the versions of an id within each task before the shuffle, so even an id
+repeated across a large share of the rows reaches the shuffle as one row per
+task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse import schema
@@ -39,11 +41,13 @@ def versions_from_export(clean_export: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame, key: str = KEY) -> DataFrame:
     """One row per line id: the latest version, the delivery's on equal times."""
-    order = Window.partitionBy(key).orderBy(
-        F.col("updated_at").desc_nulls_last(),
-        F.when(F.col("origin") == "export", 1).otherwise(0).desc(),
+    rank = F.struct(
+        F.col("updated_at").alias("t"),
+        F.when(F.col("origin") == "export", 1).otherwise(0).alias("o"),
     )
-    return versions.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
+    payload = F.struct(*[F.col(c) for c in versions.columns])
+    newest = versions.groupBy(key).agg(F.max_by(payload, rank).alias("v"))
+    return newest.select(*[F.col(f"v.{c}").alias(c) for c in versions.columns])
 
 
 def merge_delivery(table: DataFrame, delivery: DataFrame, key: str = KEY) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpulse import schema
 
@@ -37,9 +38,16 @@ def write_fact_table(
     """
     spark = clean.sparkSession
     n = fact_file_count(spark, clean.count() if rows is None else rows)
+    # A per-row tiebreaker after the layout columns lets the range partitioner
+    # split even a single (category, day) holding a large share of the rows.
+    # The id is fixed by the input split and row position, so a retried task
+    # sends each row to the same partition.
+    spread = F.monotonically_increasing_id().alias("_spread")
     (
-        clean.repartitionByRange(n, *layout)
+        clean.select("*", spread)
+        .repartitionByRange(n, *layout, "_spread")
         .sortWithinPartitions(*layout)
+        .drop("_spread")
         .write.mode("overwrite")
         .parquet(path)
     )
