@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse import schema
 from stockpulse.operators import quality
-from stockpulse.operators.cleaning import clean_order_export, clean_order_lines
+from stockpulse.operators.cleaning import clean_order_export
 from stockpulse.plans.cleaned import CLEAN_EXPORT_SQL, CLEAN_LINES_SQL, order_lines_clean, with_clean
 from stockpulse.plans.kpis import rounded_sql
 from stockpulse.session import run_folder

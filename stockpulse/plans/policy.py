@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockpulse.operators import policy as ops
 from stockpulse.operators import policy_views as views
 from stockpulse.plans.cleaned import order_lines_clean, with_clean
+from stockpulse.session import run_folder
 from stockpulse.sources import files
 from stockpulse.sources.snapshots import load_published_policy
 from stockpulse.sources.tables import read_table
@@ -75,6 +76,17 @@ def export_policy_view(policy: DataFrame, path: str, pattern: str = "", sort_by:
     return view
 
 
+def policy_view_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the policy view (all categories, by ROP) as a labelled UTF-8 CSV and read it back.
+
+    One row per category in view order; columns carry the display labels and
+    the values are the unrounded policy figures as written.
+    """
+    path = run_folder(spark, "published/policy_view_csv")
+    export_policy_view(inventory_policy(spark, base_dir), path)
+    return spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+
+
 def policy_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest published policy, lead-time deviation filled with 0."""
     return load_published_policy(read_table(spark, base_dir, "policy_snapshot"))

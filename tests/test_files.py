@@ -48,3 +48,14 @@ def test_daily_demand_category_filter_reaches_the_scan(spark, sf0001):
     assert "Yoga Mats" in plan and "PushedFilters" in plan
     full = demand.daily_demand(lines).where(F.col("category_name") == "Yoga Mats")
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_policy_view_export_query_reads_back_the_policy(spark, sf0001):
+    got = plans.policy_view_export(spark, sf0001)
+    assert got.columns[:2] == ["Category", "Avg Daily Demand"] and "std_lead_time" in got.columns
+    policy = {r.category_name: r for r in plans.inventory_policy(spark, sf0001).collect()}
+    rows = got.collect()
+    assert len(rows) == len(policy)
+    for r in rows:
+        p = policy[r["Category"]]
+        assert float(r["ROP"]) == p.rop and abs(float(r["Avg Daily Demand"]) - p.avg_daily_demand) < 1e-9
