@@ -29,3 +29,20 @@ def test_matches_sql(spark, request, folder, name, query, sql):
 def test_scorecard_matches_sql(spark, request, folder):
     base = request.getfixturevalue(folder)
     assert assert_same_rows(plans.category_scorecard(spark, base), plans.CATEGORY_SCORECARD_SQL, base) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_one_scan_scorecard_equals_composed(spark, request, folder):
+    from stockpulse.operators import scorecard
+    from stockpulse.plans.cleaned import order_lines_clean
+
+    lines = order_lines_clean(spark, request.getfixturevalue(folder))
+    one = {r.category_name: r for r in scorecard.category_scorecard(lines).collect()}
+    composed = {r.category_name: r for r in scorecard.category_scorecard_composed(lines).collect()}
+    assert set(one) == set(composed)
+    for k, r in one.items():
+        c = composed[k]
+        for col in ("cv_score", "segment", "quadrant", "loss_flag", "rop", "high_risk"):
+            assert r[col] == c[col], (k, col)
+        assert r.total_sales == pytest.approx(c.total_sales, rel=1e-12)
+        assert r.avg_profit == pytest.approx(c.avg_profit, rel=1e-12)
