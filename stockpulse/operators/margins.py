@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.rounding import safe_divide
@@ -40,9 +40,11 @@ def margin_quadrants(lines: DataFrame, key: str = "category_name") -> DataFrame:
 def quadrants_from_totals(category_sums: DataFrame, key: str = "category_name") -> DataFrame:
     """Quadrants from ``category_totals`` rows.
 
-    The cutoffs are the medians over categories of total sales and of margin.
-    They come from scalar subqueries over the per-category table, so no join
-    or driver round trip is needed.  High means strictly above the cutoff.
+    The cutoffs are the medians over categories of total sales and of margin,
+    NULLs ignored.  They are window aggregates over the per-category table
+    (one row per category, so one small partition), which reuses that table
+    instead of aggregating the lines again for each cutoff.  High means
+    strictly above the cutoff.
     """
     totals = category_sums.select(
         key,
@@ -50,8 +52,9 @@ def quadrants_from_totals(category_sums: DataFrame, key: str = "category_name")
         safe_divide(F.col("margin_profit"), F.col("margin_sales")).alias("margin"),
         "avg_profit",
     )
-    sales_cut = totals.select(F.median("total_sales")).scalar()
-    margin_cut = totals.select(F.median("margin")).scalar()
+    everything = Window.partitionBy()
+    sales_cut = F.median("total_sales").over(everything)
+    margin_cut = F.median("margin").over(everything)
     high_sales = F.coalesce(F.col("total_sales") > sales_cut, F.lit(False))
     high_margin = F.coalesce(F.col("margin") > margin_cut, F.lit(False))
     quadrant = (
