@@ -1,6 +1,6 @@
 """Clean views of the project's tables, as Spark DataFrames and as DuckDB SQL.
 
-``clean_lines_sql`` and ``clean_export_sql`` state the cleaning rules in
+``CLEAN_LINES_SQL`` and ``CLEAN_EXPORT_SQL`` state the cleaning rules in
 DuckDB SQL over the raw tables, so that every query's DuckDB SQL can start
 from the same clean lines as its Spark plan.
 """
