@@ -65,25 +65,25 @@ def policy_search(
     """
     if sort_by not in schema.POLICY_SORT_COLUMNS:
         raise ValueError(f"sort_by must be one of {schema.POLICY_SORT_COLUMNS}, not {sort_by!r}")
-    _check_pattern(pattern)
+    _check_pattern(policy.sparkSession, pattern)
     tie = [F.col(k).asc_nulls_last() for k in keys]
     order = tie if sort_by == "category_name" else [F.col(sort_by).desc()] + tie
     matching = policy.where(category_matches(pattern))
     return _ranked(matching, order).select("rank", *keys, *schema.POLICY_COLUMNS[1:])
 
 
-def _check_pattern(pattern: str) -> None:
-    """Fail early, on the driver, for a pattern Java's regex engine rejects too.
+def _check_pattern(spark, pattern: str) -> None:
+    """Fail early with ``ValueError`` when Spark's (Java) regex engine rejects ``pattern``.
 
-    Python's ``re`` is close enough to Java's syntax for the common mistakes
-    (unbalanced brackets and groups, dangling quantifiers).
+    The pattern is compiled once against a single literal row, so the search
+    itself never fails half way through a job.
     """
-    import re
-
+    if pattern == "":
+        return
     try:
-        re.compile(pattern)
-    except re.error as exc:
-        raise ValueError(f"malformed search pattern {pattern!r}: {exc}") from exc
+        spark.range(1).select(F.lit("").rlike("(?iu)" + pattern)).collect()
+    except Exception as exc:
+        raise ValueError(f"malformed search pattern {pattern!r}: {str(exc).splitlines()[0]}") from exc
 
 
 def policy_summary(policy: DataFrame, pattern: str = "") -> DataFrame:
@@ -93,7 +93,7 @@ def policy_summary(policy: DataFrame, pattern: str = "") -> DataFrame:
     highest ROP (smallest name on a tie) are over all categories.  With no
     policy rows the counts are 0 and the rest NULL.
     """
-    _check_pattern(pattern)
+    _check_pattern(policy.sparkSession, pattern)
     return policy.agg(
         F.count_if(category_matches(pattern)).alias("categories_shown"),
         F.count(F.lit(1)).alias("categories_total"),

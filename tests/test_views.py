@@ -82,3 +82,8 @@ def test_scenario_lists_unknown_empty_and_default(spark, policy):
     assert all(r.rop_delta == 0 for r in rows if r.scenario_id == 3)
     totals = {r.scenario_id: r for r in scenarios.scenario_totals(spark.createDataFrame(rows), table).collect()}
     assert totals[2].categories == 0 and totals[2].rop_base_total == 0 and totals[2].pct_change is None
+
+
+def test_java_only_pattern_syntax_is_accepted(policy):
+    rows = views.policy_search(policy, pattern="(?<word>yoga) mats").collect()
+    assert [r.category_name for r in rows] == ["Yoga Mats"]
