@@ -106,20 +106,39 @@ def weekday_baseline_forecast(
     Only calendar days whose weekday was observed in the series get a row;
     the deviation of a single observation is 0.  Values are rounded to 4
     decimals.
+
+    One aggregate per series carries its last day, its observed days (bounded
+    by the calendar) and the seven weekday means and deviations, so the
+    calendar and the profile come from a single pass over the daily rows.
     """
     keys = list(keys)
-    profile = (
-        daily.groupBy(*keys, weekday_of("ds").alias("wd"))
-        .agg(F.avg("y").alias("mean"), F.coalesce(F.stddev_samp("y"), F.lit(0.0)).alias("sd"))
+    wd = weekday_of("ds")
+    aggs = [F.max("ds").alias("last_day"), F.collect_list("ds").alias("observed")]
+    for k in range(1, 8):
+        y_k = F.when(wd == k, F.col("y"))
+        aggs += [F.avg(y_k).alias(f"mean_{k}"), F.coalesce(F.stddev_samp(y_k), F.lit(0.0)).alias(f"sd_{k}")]
+    per_series = daily.groupBy(*keys).agg(*aggs)
+
+    def day(d: Column, future: bool) -> Column:
+        return F.struct(d.alias("ds"), F.lit(future).alias("is_future"))
+
+    history = F.transform("observed", lambda d: day(d, False))
+    future = F.transform(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon)), lambda d: day(d, True))
+    cal = per_series.select(
+        *keys,
+        F.array(*[F.col(f"mean_{k}") for k in range(1, 8)]).alias("means"),
+        F.array(*[F.col(f"sd_{k}") for k in range(1, 8)]).alias("sds"),
+        F.explode(F.concat(history, future)).alias("c"),
     )
-    cal = forecast_calendar(daily, keys, horizon).withColumn("wd", weekday_of("ds"))
-    joined = cal.join(profile, keys + ["wd"], "inner")
-    return joined.select(
+    slot = weekday_of("c.ds")
+    mean = F.element_at("means", slot)
+    sd = F.element_at("sds", slot)
+    return cal.where(mean.isNotNull()).select(
         *keys,
-        "ds",
-        F.round("mean", 4).alias("yhat"),
-        F.round(F.col("mean") - F.lit(z) * F.col("sd"), 4).alias("yhat_lower"),
-        F.round(F.col("mean") + F.lit(z) * F.col("sd"), 4).alias("yhat_upper"),
+        F.col("c.ds").alias("ds"),
+        F.round(mean, 4).alias("yhat"),
+        F.round(mean - F.lit(z) * sd, 4).alias("yhat_lower"),
+        F.round(mean + F.lit(z) * sd, 4).alias("yhat_upper"),
     )
 
 
