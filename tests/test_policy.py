@@ -25,3 +25,18 @@ def test_matches_sql(spark, request, folder, name, query, sql):
     base = request.getfixturevalue(folder)
     n = assert_same_rows(query(spark, base), sql, base)
     assert n > 0
+
+
+def test_policy_and_forecast_by_product_name(spark, sf001):
+    from stockpulse.operators import demand
+    from stockpulse.operators import forecast
+    from stockpulse.operators import policy as ops
+    from stockpulse.plans.cleaned import order_lines_clean
+
+    keys = ("category_name", "product_name")
+    lines = order_lines_clean(spark, sf001)
+    by_name = ops.inventory_policy(lines, keys=keys)
+    n = assert_same_rows(by_name, plans._policy_sql(list(keys)), sf001)
+    assert n > 0
+    fitted = forecast.demand_forecast(demand.daily_demand(lines, keys), keys)
+    assert fitted.select(*keys).distinct().count() > 0
