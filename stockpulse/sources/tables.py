@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -22,14 +23,17 @@ def spread_for_cpu_work(df: DataFrame) -> DataFrame:
 
     A source whose scan yields fewer splits than the cluster has cores (one
     large row group, a single unsplittable file) would run per-row work such
-    as text cleaning in a few tasks; a round-robin repartition then spreads
-    it.  Sources with enough splits, as any large input has, pass unchanged,
-    so no shuffle is added at scale.
+    as text cleaning in a few tasks; hashing a per-row id then spreads it
+    evenly, copies of a row included.  The id is fixed by the input split and
+    row position, so a retried task sends each row to the same place, without
+    the full sort a round-robin repartition needs for that.  Sources with
+    enough splits, as any large input has, pass unchanged, so no shuffle is
+    added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, F.xxhash64(F.monotonically_increasing_id()))
 
 
 def run_sql(spark: SparkSession, query: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
