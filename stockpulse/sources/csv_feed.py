@@ -24,7 +24,7 @@ NULL_TOKENS = (
 FEED_ENCODING = "ISO-8859-1"
 
 
-def _csv_reader(spark: SparkSession, encoding: str, multi_line: bool):
+def _csv_reader(spark: SparkSession, encoding: str, multi_line: bool, mode: str = "FAILFAST"):
     return (
         spark.read.option("header", True)
         .option("encoding", encoding)
@@ -34,7 +34,7 @@ def _csv_reader(spark: SparkSession, encoding: str, multi_line: bool):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
     )
 
 
@@ -44,13 +44,16 @@ def read_feed_csv(
     encoding: str = FEED_ENCODING,
     multi_line: bool = True,
     null_tokens: tuple[str, ...] = NULL_TOKENS,
+    mode: str = "FAILFAST",
 ) -> DataFrame:
     """Every record of the CSV files at ``path`` with every column as text.
 
-    Raises ``FileNotFoundError`` with the path when nothing is there.
+    Raises ``FileNotFoundError`` with the path when nothing is there.  A
+    malformed record fails the read (``mode="FAILFAST"``); ``"PERMISSIVE"``
+    keeps it with NULL fields instead.
     """
     try:
-        df = _csv_reader(spark, encoding, multi_line).csv(path)
+        df = _csv_reader(spark, encoding, multi_line, mode).csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise FileNotFoundError(f"no order-line files at {path}") from exc

@@ -41,3 +41,12 @@ def test_delivery_headers_are_renamed(spark, tmp_path):
     path.write_text("Order Item Id,Department  Name,Sales $\n1,Galley,9.5\n", encoding="utf-8")
     df = read_delivery_csv(spark, str(path), encoding="UTF-8")
     assert df.columns == ["order_item_id", "department_name", "sales"] and df.first().sales == "9.5"
+
+
+def test_malformed_record_fails_or_is_kept(spark, tmp_path):
+    path = tmp_path / "bad.csv"
+    # Made-up feed file whose second record has an unterminated quote.
+    path.write_text('a,b\n1,2\n"3,4\n', encoding="latin-1")
+    with pytest.raises(Exception):
+        read_feed_csv(spark, str(path)).collect()
+    assert read_feed_csv(spark, str(path), mode="PERMISSIVE").count() >= 1
