@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse import schema
-from stockpulse.operators import demand, forecast, margins, reliability
+from stockpulse.operators import demand, forecast, insights
 from stockpulse.operators import policy as policy_ops
 from stockpulse.operators import policy_views
 from stockpulse.plans.cleaned import order_lines_clean
@@ -52,13 +52,10 @@ def publish_kpis(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
     """Write the three insight tables and return their row counts.
 
     Sales volatility (top 10), late-delivery rate by mode, and sales and
-    profit by category, each as a Parquet table under ``out_dir``.
+    profit by category, each as a Parquet table under ``out_dir``, all three
+    derived from one pass over the lines.
     """
-    tables = {
-        "volatility_sales": demand.volatility_sales(lines, n=10),
-        "reliability_late_rate": reliability.reliability_late_rate(lines),
-        "inventory_health": margins.inventory_health(lines),
-    }
+    tables = insights.insight_tables(lines, n=10)
     paths = {}
     for name, df in tables.items():
         paths[name] = os.path.join(out_dir, name)

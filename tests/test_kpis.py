@@ -46,3 +46,24 @@ def test_one_scan_scorecard_equals_composed(spark, request, folder):
             assert r[col] == c[col], (k, col)
         assert r.total_sales == pytest.approx(c.total_sales, rel=1e-12)
         assert r.avg_profit == pytest.approx(c.avg_profit, rel=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_insight_tables_from_one_pass_equal_direct_operators(spark, request, folder):
+    from stockpulse.operators import demand, insights, margins, reliability
+    from stockpulse.plans.cleaned import order_lines_clean
+
+    lines = order_lines_clean(spark, request.getfixturevalue(folder))
+    got = insights.insight_tables(lines)
+    direct = {
+        "volatility_sales": demand.volatility_sales(lines, n=10),
+        "reliability_late_rate": reliability.reliability_late_rate(lines),
+        "inventory_health": margins.inventory_health(lines),
+    }
+    for name, df in direct.items():
+        want = sorted(map(tuple, df.collect()), key=repr)
+        have = sorted(map(tuple, got[name].collect()), key=repr)
+        assert len(want) == len(have), name
+        for w, h in zip(want, have):
+            for a, b in zip(w, h):
+                assert a == pytest.approx(b, rel=1e-9) if isinstance(a, float) else a == b, (name, w, h)
