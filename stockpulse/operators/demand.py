@@ -190,3 +190,35 @@ def _top_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     """
     top = df.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def top_category_daily(
+    lines: DataFrame,
+    n: int = 5,
+    *,
+    excluded: Sequence[str] = schema.EXCLUDED_STATUSES,
+) -> DataFrame:
+    """Daily demand of the ``n`` categories with the most units, from one pass.
+
+    The top list counts every status while the series count valid lines only,
+    so one aggregate per (category, day) carries both sums: the top ``n`` come
+    from the all-status sums, and the series from the valid-status sums of the
+    dated days.  The top list (``n`` rows) is broadcast to a semi-join.
+    """
+    qty = F.col("order_item_quantity")
+    per_day = (
+        lines.where(F.col("category_name").isNotNull())
+        .groupBy("category_name", "order_date")
+        .agg(
+            F.sum(qty).alias("all_units"),
+            F.sum(F.when(valid_status("order_status", excluded), qty)).alias("y"),
+        )
+    )
+    totals = per_day.groupBy("category_name").agg(F.sum("all_units").alias("total_quantity")).where(
+        F.col("total_quantity").isNotNull()
+    )
+    top = totals.orderBy(F.col("total_quantity").desc(), F.col("category_name").asc()).limit(n).select("category_name")
+    series = per_day.where(F.col("order_date").isNotNull() & (F.col("y") > 0)).select(
+        "category_name", F.col("order_date").alias("ds"), "y"
+    )
+    return series.join(F.broadcast(top), "category_name", "left_semi")

@@ -9,7 +9,6 @@ DuckDB SQL over the raw tables wherever the result is exact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockpulse.operators import demand as demand_ops
 from stockpulse.operators import forecast as ops
@@ -26,13 +25,8 @@ def _daily(spark: SparkSession, base_dir: str, keys=ops.DEFAULT_KEYS) -> DataFra
 
 
 def top_series(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    """Daily demand of the ``n`` categories with the most units.
-
-    The top list has at most ``n`` rows, so it is broadcast to a semi-join.
-    """
-    lines = order_lines_clean(spark, base_dir)
-    top = demand_ops.top_categories(lines, n=n).select("category_name")
-    return demand_ops.daily_demand(lines).join(F.broadcast(top), "category_name", "left_semi")
+    """Daily demand of the ``n`` categories with the most units, from one pass over the lines."""
+    return demand_ops.top_category_daily(order_lines_clean(spark, base_dir), n=n)
 
 
 def series_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -111,8 +111,7 @@ def publish_forecasts(
     Series with fewer than 60 days are skipped and reported, not fatal.  The
     fit runs once: the forecast table is written and then read back.
     """
-    top = demand.top_categories(lines, n=n).select("category_name")
-    daily = demand.daily_demand(lines).join(F.broadcast(top), "category_name", "left_semi")
+    daily = demand.top_category_daily(lines, n=n)
     actuals_path = os.path.join(out_dir, "actuals")
     forecast_path = os.path.join(out_dir, "forecast")
     daily.select("ds", "y", F.col("category_name").alias("category")).write.mode("overwrite").parquet(actuals_path)

@@ -67,3 +67,17 @@ def test_insight_tables_from_one_pass_equal_direct_operators(spark, request, fol
         for w, h in zip(want, have):
             for a, b in zip(w, h):
                 assert a == pytest.approx(b, rel=1e-9) if isinstance(a, float) else a == b, (name, w, h)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_top_category_daily_equals_two_pass_form(spark, request, folder):
+    from pyspark.sql import functions as F
+
+    from stockpulse.operators import demand
+    from stockpulse.plans.cleaned import order_lines_clean
+
+    lines = order_lines_clean(spark, request.getfixturevalue(folder))
+    top = demand.top_categories(lines, n=5).select("category_name")
+    two = demand.daily_demand(lines).join(F.broadcast(top), "category_name", "left_semi")
+    one = demand.top_category_daily(lines, n=5)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
