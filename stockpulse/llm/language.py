@@ -15,7 +15,6 @@ labelled as a whole.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -53,16 +52,6 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def features(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Places of a word's features: affixes, character runs and lexicon entry."""
-    edged = f"<{word}>"
-    parts = {edged[i : i + n] for n in (2, 3) for i in range(len(edged) - n + 1)} | {edged[:4], edged[-4:]}
-    found = [zlib.crc32(part.encode()) % _HASHED for part in parts]
-    if word in lexicon:
-        found.append(_HASHED + lexicon[word])
-    return found
-
-
 @dataclass
 class LanguageModel:
     """Weights of a trained field; ``languages`` names its labels."""
@@ -74,10 +63,33 @@ class LanguageModel:
 
 
 def feature_table(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The features of all words one after another, and where each word's start."""
-    lists = [features(word, lexicon) for word in words]
-    sizes = np.array([len(x) for x in lists], np.int64)
-    return np.fromiter((f for x in lists for f in x), np.int64, int(sizes.sum())), np.cumsum(sizes) - sizes
+    """The features of all words, and the word that each belongs to.
+
+    Features are the runs of two and three characters, the edges of the word
+    included, its first and last four characters with the edge, and its entry
+    in the lexicon.
+    """
+    text = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(words)), sizes)
+    left = ends[owner] - np.arange(len(text))  # characters of the word from here on
+    runs = [text]
+    for n in (2, 3, 4):
+        runs.append((runs[-1][:-1] * 1_000_003 + text[n - 1 :]) % 2_147_483_647)
+    tables, owners = [], []
+    for n, places in ((2, left[:-1] >= 2), (3, left[:-2] >= 3), (4, (left[:-3] == 4) | (left == sizes[owner])[:-3] & (left[:-3] > 4))):
+        tables.append(runs[n - 1][places] % _HASHED)
+        owners.append(owner[: len(places)][places])
+    entries = np.fromiter((lexicon.get(word, -1) for word in words), np.int64, len(words))
+    tables.append(entries[entries >= 0] + _HASHED)
+    owners.append(np.flatnonzero(entries >= 0))
+    return np.concatenate(tables), np.concatenate(owners)
+
+
+def word_scores(weights: np.ndarray, table: np.ndarray, owner: np.ndarray, words: int) -> np.ndarray:
+    """The sum of the weights of each word's features, by language."""
+    return np.stack([np.bincount(owner, column[table], words) for column in np.ascontiguousarray(weights.T)], axis=1)
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,8 +139,7 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageMode
         return model
     index: dict[str, int] = {}
     ids = np.array([index.setdefault(word, len(index)) for word in words])
-    table, starts = feature_table(list(index), lexicon)
-    owner = np.repeat(np.arange(len(index)), np.diff(np.append(starts, len(table))))
+    table, owner = feature_table(list(index), lexicon)
     whole = len(ids) // CHAIN_WORDS * CHAIN_WORDS or len(ids)
     ids = ids[:whole].reshape(-1, min(CHAIN_WORDS, whole))
     truth = np.eye(len(names))[np.array(labels)[:whole]].reshape(*ids.shape, -1)
@@ -136,7 +147,7 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> LanguageMode
     seen = np.einsum("cti,ctj->ij", truth[:, :-1], truth[:, 1:])
     steps = [np.full_like(model.weights, 1e-6), np.full_like(model.transitions, 1e-6)]
     for _ in range(PASSES):
-        scores = np.add.reduceat(model.weights[table], starts)[ids]
+        scores = word_scores(model.weights, table, owner, len(index))[ids]
         probability, joint = marginals(scores, model.transitions, lengths)
         error = (truth - probability).reshape(-1, len(names))
         by_word = np.stack([np.bincount(ids.ravel(), e, len(index)) for e in error.T], axis=1)
@@ -155,8 +166,7 @@ def document_probabilities(model: LanguageModel, texts: list[str | None]) -> np.
     result = np.zeros((len(texts), len(model.languages)))
     if not index or not model.languages:
         return result
-    table, starts = feature_table(list(index), model.lexicon)
-    by_word = np.add.reduceat(model.weights[table], starts)
+    by_word = word_scores(model.weights, *feature_table(list(index), model.lexicon), len(index))
     owner, chains = [], []
     for place, ids in enumerate(lists):
         for start in range(0, len(ids), CHAIN_WORDS):

@@ -21,68 +21,75 @@ from stockpulse.llm.batches import in_pieces
 from stockpulse.sources.tables import read_table
 
 #: Trie nodes and word counts that a task holds before it starts afresh; words of more bytes are not kept.
-MOST_NODES = 500_000
+MOST_NODES = 2_000_000
 MOST_KEPT_BYTES = 200
 
+#: Costs are multiples of this; what a sum of costs leaves over is its number of tokens.
+TOKEN_UNIT = 1 << 32
+
 
 def piece_costs(ranks_file: str) -> dict[bytes, int]:
-    """The cost of each vocabulary piece in thousandths of a nat.
+    """What each vocabulary piece adds to a segmentation: its cost times ``TOKEN_UNIT``, plus one for the token.
 
     The file lists pieces in base64 with their ranks, frequent ones first.
     Probabilities follow Zipf's law: a piece of rank ``r`` among ``n`` has the
-    probability ``1 / ((r + 1) * ln n)``.  Whole numbers make ties exact.
+    probability ``1 / ((r + 1) * ln n)``; its cost is the negative logarithm in
+    thousandths.  Sums of whole numbers compare by cost and then by the number
+    of tokens.  Ends of pieces that are no pieces themselves are listed with 0,
+    so that a search backwards knows when to stop.
     """
     with open(ranks_file, "rb") as file:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in file if line.strip())}
     scale = math.log(max(len(ranks), 3))
-    return {piece: round(1000 * math.log((rank + 1) * scale)) for piece, rank in ranks.items()}
+    ends = {piece[start:]: 0 for piece in ranks for start in range(1, len(piece))}
+    return ends | {piece: round(1000 * math.log((rank + 1) * scale)) * TOKEN_UNIT + 1 for piece, rank in ranks.items()}
 
 
 class TokenTrie(dict):
     """The number of tokens of each word, computed at first sight.
 
-    A node is ``[cost, tokens, children]``.  Among segmentations of equal cost
-    the one with fewer tokens counts.
+    Nodes are numbered; ``nodes`` holds the sum of the best segmentation of each
+    node's prefix, and ``edges`` leads from a node and a byte to the next node.
+    Among segmentations of equal cost the one with fewer tokens counts.
     """
 
     def __init__(self, costs: dict[bytes, int]):
         super().__init__()
         self.costs = costs
-        self.longest = max(map(len, costs))
-        self.root: list = [0, 0, {}]
-        self.nodes = 0
-
-    def best(self, data: bytes, end: int, path: list) -> tuple[int, int]:
-        """Least cost and tokens of ``data[:end]``, given the nodes of all shorter prefixes."""
-        get, found = self.costs.get, None
-        for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+        self.nodes: list[int] = [0]
+        self.edges: dict[int, int] = {}
+
+    def best(self, data: bytes, end: int, sums: list[int]) -> int:
+        """The least sum for ``data[:end]``, given those of all shorter prefixes."""
+        get, found = self.costs.get, math.inf
+        for start in range(end - 1, -1, -1):
             cost = get(data[start:end])
-            if cost is not None:
-                before = path[start]
-                option = (before[0] + cost, before[1] + 1)
-                if found is None or option < found:
-                    found = option
+            if cost is None:
+                break
+            if cost and sums[start] + cost < found:
+                found = sums[start] + cost
         return found
 
     def __missing__(self, word: str) -> int:
         data = word.encode()
-        if self.nodes > MOST_NODES:
-            self.clear()
-            self.root, self.nodes = [0, 0, {}], 0
-        path = [self.root]
+        sums = [0]
         if len(data) > MOST_KEPT_BYTES:
             for end in range(1, len(data) + 1):
-                path.append(self.best(data, end, path))
-            return path[-1][1]
+                sums.append(self.best(data, end, sums))
+            return sums[-1] % TOKEN_UNIT
+        if len(self.nodes) > MOST_NODES:
+            self.clear()
+            self.nodes, self.edges = [0], {}
+        nodes, edges, node = self.nodes, self.edges, 0
         for end, byte in enumerate(data, 1):
-            children = path[-1][2]
-            node = children.get(byte)
+            edge = node << 8 | byte
+            node = edges.get(edge)
             if node is None:
-                node = children[byte] = [*self.best(data, end, path), {}]
-                self.nodes += 1
-            path.append(node)
-        self[word] = path[-1][1]
-        return path[-1][1]
+                node = edges[edge] = len(nodes)
+                nodes.append(self.best(data, end, sums))
+            sums.append(nodes[node])
+        tokens = self[word] = sums[-1] % TOKEN_UNIT
+        return tokens
 
 
 def count_tokens(docs: DataFrame, ranks_file: str) -> DataFrame:
