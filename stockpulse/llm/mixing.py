@@ -28,7 +28,7 @@ SHARE = 1.5
 MOST_COPIES = 2
 
 #: Documents per block, were all documents of one source.
-BLOCK_ROWS = 2000
+BLOCK_ROWS = 1000
 
 
 def word_count(text: Column) -> Column:

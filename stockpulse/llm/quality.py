@@ -39,6 +39,11 @@ MOST_DUPLICATE_LINES_PERCENT = 10
 #: Shrunk failure rate above which a host's documents are all rejected.
 MOST_HOST_FAILURES = 0.7
 
+#: With more hosts than this, their verdicts are not sent to every executor but meet the documents in a shuffle,
+#: in which each host's documents are spread over so many parts.
+MOST_BROADCAST_HOSTS = 100_000
+HOST_PARTS = 64
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SPACES, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
@@ -138,7 +143,16 @@ def judged(docs: DataFrame, keep: tuple[str, ...] = ("*",), most_host_failures:
     )
     hosts = host_rates(rows.select("host", failed.alias("failed"))).select("host", F.col("shrunk_rate").alias("host_rate"))
     bad = F.coalesce(F.col("host_rate") > most_host_failures, F.lit(False))
-    return rows.join(hosts, "host", "left").withColumn("kept", ~F.col("base_failed") & ~bad)
+    return with_host_rates(rows, stored(hosts, "hosts")).withColumn("kept", ~F.col("base_failed") & ~bad)
+
+
+def with_host_rates(rows: DataFrame, hosts: DataFrame, most_broadcast: int = MOST_BROADCAST_HOSTS) -> DataFrame:
+    """Add each row's ``host_rate``, null without one; no host's rows have to meet in one task."""
+    if hosts.count() <= most_broadcast:
+        return rows.join(F.broadcast(hosts), "host", "left")
+    parts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    spread = rows.withColumn("part", F.pmod(F.xxhash64(*MEASURES), F.lit(HOST_PARTS)).cast("int"))
+    return spread.join(parts, ["host", "part"], "left").drop("part")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
