@@ -277,9 +277,43 @@ def peak_risk_day(lined_up: DataFrame) -> DataFrame:
     )
 
 
+def planned_rows(lined_up: DataFrame) -> DataFrame:
+    """Future rows with ``days_ahead``; without actuals, days count from the day before the first forecast row."""
+    first = F.min("ds").over(Window.partitionBy("category"))
+    return lined_up.where("is_future").withColumn(
+        "days_ahead", F.datediff("ds", F.coalesce("cutoff", F.date_sub(first, 1)))
+    )
+
+
+def forecast_policy_gap(lined_up: DataFrame, policy: DataFrame, days: int = 90) -> DataFrame:
+    """Per forecast category, the forecast's upper bound over one lead time against the published reorder point.
+
+    The mean daily upper bound of the next ``days`` days is multiplied by the
+    published mean lead time, since a reorder point covers the demand of one
+    lead time.  Without a published policy the comparison is NULL.
+    """
+    bound = F.avg(F.when(F.col("days_ahead") <= days, F.col("yhat_upper")))
+    published = policy.select(F.col("category_name").alias("category"), "avg_lead_time", "rop")
+    over_lead_time = F.col("avg_upper_90") * F.col("avg_lead_time")
+    return (
+        planned_rows(lined_up)
+        .groupBy("category")
+        .agg(bound.alias("avg_upper_90"))
+        .join(published, "category", "left")
+        .select(
+            "category",
+            "avg_upper_90",
+            over_lead_time.alias("upper_lead_time"),
+            "rop",
+            (over_lead_time - F.col("rop")).alias("gap"),
+            (over_lead_time > F.col("rop")).alias("exceeds"),
+        )
+    )
+
+
 def procurement_plan(lined_up: DataFrame, short: int = schema.SHORT_HORIZON_DAYS, long: int = 90) -> DataFrame:
     """Units to procure per category: summed upper bounds within 30 and 90 days of the cutoff."""
-    fut = future_rows(lined_up)
+    fut = planned_rows(lined_up)
     ahead = F.col("days_ahead")
     return fut.groupBy("category").agg(
         F.sum(F.when(ahead <= short, F.col("yhat_upper"))).alias("units_30"),
@@ -313,9 +347,10 @@ def backtest(
     """Refit each series at past cutoffs and score the next ``window`` days.
 
     Cutoffs lie ``offsets`` days before each series' last day.  The training
-    rows of a (series, cutoff) pair are its days up to the cutoff; a pair with
-    fewer than ``min_days`` of them is skipped.  Scored are the days with
-    actuals in the ``window`` days after the cutoff.
+    rows of a (series, cutoff) pair are its days up to the cutoff.  Scored are
+    the days with actuals in the ``window`` days after the cutoff, which
+    ``days`` counts.  Every pair has a row; its scores are NULL with fewer than
+    ``min_days`` training days or without a day to score.
     """
     keys = list(keys)
     last = daily.groupBy(*keys).agg(F.max("ds").alias("last_day"))
@@ -331,11 +366,20 @@ def backtest(
         options=options,
         cutoff_column="cutoff",
     ).where("is_future")
-    scored = fitted.join(daily.select(*keys, "ds", "y"), keys + ["ds"], "inner")
+    after = (F.col("ds") > F.col("cutoff")) & (F.col("ds") <= F.date_add("cutoff", window))
+    actual = daily.select(*keys, "ds", "y").join(cutoffs, keys).where(after)
+    forecast = fitted.select(*keys, "cutoff", "ds", "yhat", "yhat_lower", "yhat_upper")
     inside = (F.col("yhat_lower") <= F.col("y")) & (F.col("y") <= F.col("yhat_upper"))
-    return scored.groupBy(*keys, "cutoff").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"),
-        (F.lit(100.0) * F.avg(inside.cast("double"))).alias("coverage_pct"),
+    scores = (
+        actual.join(forecast, [*keys, "cutoff", "ds"], "left")
+        .groupBy(*keys, "cutoff")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"),
+            (F.lit(100.0) * F.avg(inside.cast("double"))).alias("coverage_pct"),
+        )
+    )
+    return cutoffs.join(scores, [*keys, "cutoff"], "left").select(
+        *keys, "cutoff", F.coalesce("days", F.lit(0)).cast("long").alias("days"), "mae", "coverage_pct"
     )
 

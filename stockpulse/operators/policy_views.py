@@ -30,6 +30,14 @@ def top_reorder_points(policy: DataFrame, n: int = 10, keys: Sequence[str] = DEF
     return _ranked(policy, order, n).select("rank", *keys, "cycle_stock", "safety_stock", "rop")
 
 
+def stock_cover_days(policy: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Days of average demand that each reorder point covers, the fewest first; NULL without demand."""
+    demand = F.col("avg_daily_demand")
+    covered = policy.select(*keys, "rop", "avg_daily_demand", F.when(demand > 0, F.col("rop") / demand).alias("cover_days"))
+    order = [F.col("cover_days").asc_nulls_last(), *(F.col(k).asc_nulls_last() for k in keys)]
+    return _ranked(covered, order).withColumnRenamed("rank", "exposure_rank")
+
+
 def high_risk(policy: DataFrame) -> Column:
     """Safety stock strictly above cycle stock, on the rounded values."""
     return F.col("safety_stock") > F.col("cycle_stock")

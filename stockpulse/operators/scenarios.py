@@ -10,11 +10,9 @@ same unrounded statistics, so the 95% / 1.0 setting has a delta of exactly 0::
     rop_new          = r1(safety_stock_new + cycle_stock_new)
     rop_delta        = r1(rop_new - rop_base)   # base: Z = 1.645, m = 1.0
 
-Scenario tables are small parameter tables.  Their rows reach the policy
-either through an equi-join on the category (explicit lists) or as one array
-from a scalar subquery that is exploded on the policy side (the default
-selection and the full grid), so no cross join is planned.  The array is
-guarded by a row limit that fails the query instead of growing unbounded.
+Scenario rows reach the policy through equi-joins: on the category for
+explicit lists, and on a part number for the full grid, whose rows are dealt
+into a fixed number of parts while each policy row goes to every part.
 """
 
 from __future__ import annotations
@@ -26,8 +24,8 @@ from stockpulse import schema
 from stockpulse.functions.rounding import round1_half_even, safe_divide
 from stockpulse.operators.policy import stock_levels
 
-# Largest scenario table whose settings may be inlined as one array.
-MAX_INLINE_SCENARIOS = 100_000
+# Parts into which the rows of a scenario grid are dealt.
+GRID_PARTS = 64
 
 
 def z_for_service_level(level: Column, z_map: dict[str, float] = schema.Z_BY_SERVICE_LEVEL) -> Column:
@@ -38,15 +36,6 @@ def z_for_service_level(level: Column, z_map: dict[str, float] = schema.Z_BY_SER
     return F.try_element_at(F.create_map(*pairs), level)
 
 
-def _bounded_array(df: DataFrame, value: Column, limit: int, what: str) -> Column:
-    """A scalar subquery collecting ``value`` over ``df``, failing above ``limit`` rows."""
-    return df.select(
-        F.when(F.count(F.lit(1)) <= F.lit(limit), F.collect_list(value)).otherwise(
-            F.raise_error(F.lit(f"{what} has more than {limit} rows"))
-        )
-    ).scalar()
-
-
 def default_selection(policy: DataFrame, n: int = 10) -> Column:
     """Array of the ``n`` highest-ROP categories (ties by name), as a scalar subquery."""
     top = policy.orderBy(F.col("rop").desc(), F.col("category_name").asc()).limit(n)
@@ -135,9 +124,8 @@ def delta_order() -> list[Column]:
 def scenario_grid(policy: DataFrame, scenarios: DataFrame, label: str = "grid") -> DataFrame:
     """Every grid setting for every policy category in one job.
 
-    The grid rows (their category lists ignored) become one guarded array
-    that is exploded next to each policy row, so the work is a narrow
-    projection of the policy.
+    The category lists of the grid rows are ignored.  A grid may have any
+    number of rows; its parts are joined by as many tasks.
     """
     grid = scenarios.where(F.col("label") == F.lit(label))
     setting = F.struct(
@@ -145,8 +133,10 @@ def scenario_grid(policy: DataFrame, scenarios: DataFrame, label: str = "grid")
         F.col("service_level").alias("service_level"),
         F.col("lead_time_multiplier").cast("double").alias("lead_time_multiplier"),
     )
-    settings = _bounded_array(grid, setting, MAX_INLINE_SCENARIOS, "the scenario grid")
-    expanded = policy.select("*", F.explode(settings).alias("s"))
+    part = F.pmod(F.xxhash64("scenario_id", "service_level", "lead_time_multiplier"), F.lit(GRID_PARTS)).cast("int")
+    settings = grid.select(part.alias("part"), setting.alias("s"))
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(GRID_PARTS - 1)))
+    expanded = policy.withColumn("part", every_part).join(settings, "part")
     z = z_for_service_level(F.col("s.service_level"))
     m = F.col("s.lead_time_multiplier")
     levels = scenario_levels(z, m)

@@ -8,56 +8,34 @@ from the same clean lines as its Spark plan.
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse import schema
 from stockpulse.functions.text import DECIMAL_TEXT, EDGE_WHITESPACE, LEADING_MDY
 from stockpulse.operators.cleaning import clean_order_export, clean_order_lines
-from stockpulse.session import run_folder
-from stockpulse.sources.facts import read_fact_table, write_fact_table
-from stockpulse.sources.tables import read_table, spread_for_cpu_work
-
-
-# Clean fact tables written in this process, by session and source files.
-_FACT_TABLES: dict[tuple, str] = {}
-
-
-def _source_signature(raw: DataFrame) -> tuple:
-    files = tuple(sorted(raw.inputFiles()))
-    stamps = []
-    for f in files:
-        parsed = urlparse(f)
-        if parsed.scheme in ("", "file") and os.path.exists(parsed.path):
-            st = os.stat(parsed.path)
-            stamps.append((st.st_size, st.st_mtime_ns))
-    return files + tuple(stamps)
+from stockpulse.plans.load import ingest_order_lines
+from stockpulse.session import checkpoint_root, run_folder
+from stockpulse.sources.facts import read_fact_table
+from stockpulse.sources.tables import read_table, table_path
+from stockpulse.sources.versions import current_version, record_version, source_signature
 
 
 def order_lines_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean lines of the feed in ``base_dir``, read from a stored clean fact table.
+    """The fact table of the feed in ``base_dir``, loaded if there is none for its present files.
 
-    The first call in a session cleans the feed once and writes it, clustered
-    by category and order day, under the session's checkpoint folder; later
-    calls for the same source files read that table.  Queries then scan typed
-    columns split over several files, with filters pushed into the Parquet
-    reader, instead of cleaning text on every query.
+    The validated load is the only writer, so a feed that it refuses cannot
+    reach any analysis.  Tables are found by the names, sizes and times of the
+    source files and lie under the checkpoint folder, where later sessions
+    with the same folder use them too.
     """
-    raw = read_table(spark, base_dir, "order_lines")
-    key = (spark.sparkContext.applicationId, _source_signature(raw))
-    path = _FACT_TABLES.get(key)
-    if path is not None:
-        try:
-            return read_fact_table(spark, path)
-        except AnalysisException:
-            _FACT_TABLES.pop(key, None)
-    path = run_folder(spark, "fact/clean_order_lines")
-    staging = run_folder(spark, "staging/clean_order_lines")
-    clean_order_lines(spread_for_cpu_work(raw)).write.mode("overwrite").parquet(staging)
-    write_fact_table(spark.read.parquet(staging), path)
-    _FACT_TABLES[key] = path
+    source = table_path(base_dir, "order_lines")
+    log = os.path.join(checkpoint_root(spark), "stockpulse-facts", source_signature(spark, source))
+    path = current_version(spark, log)
+    if path is None:
+        path = run_folder(spark, "fact/clean_order_lines")
+        ingest_order_lines(spark, spark.read.parquet(source), path)
+        record_version(spark, log, path)
     return read_fact_table(spark, path)
 
 

@@ -14,7 +14,7 @@ from stockpulse.operators import demand as demand_ops
 from stockpulse.operators import forecast as ops
 from stockpulse.plans.cleaned import order_lines_clean
 from stockpulse.plans.kpis import DAILY_DEMAND_SQL, rounded_sql
-from stockpulse.sources.snapshots import load_forecast
+from stockpulse.sources.snapshots import load_forecast, load_published_policy
 from stockpulse.sources.tables import read_table
 
 PRODUCT_KEYS = ("category_name", "product_card_id")
@@ -90,6 +90,12 @@ def procurement_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.procurement_plan(_lined_up(spark, base_dir))
 
 
+def forecast_policy_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published forecast's upper bound over one lead time against the latest published reorder point."""
+    policy = load_published_policy(read_table(spark, base_dir, "policy_snapshot"))
+    return ops.forecast_policy_gap(_lined_up(spark, base_dir), policy)
+
+
 def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error, bias and coverage of the published forecast on days with actuals."""
     return ops.forecast_accuracy(_lined_up(spark, base_dir))
@@ -155,12 +161,25 @@ SELECT category, arg_min(ds, (-yhat_upper, ds)) AS peak_ds, max(yhat_upper) AS p
 FROM fut GROUP BY ALL"""
 
 # Procurement plan per category in DuckDB SQL.
+_PLANNED_SQL = f"""SELECT *,
+       date_diff('day', coalesce(cutoff, CAST(min(ds) OVER (PARTITION BY category) - INTERVAL 1 DAY AS DATE)), ds) AS ahead
+FROM ({_LINED_UP_SQL}) WHERE is_future"""
+
 PROCUREMENT_PLAN_SQL = f"""
-WITH fut AS (SELECT *, date_diff('day', cutoff, ds) AS ahead FROM ({_LINED_UP_SQL}) WHERE is_future)
+WITH fut AS ({_PLANNED_SQL})
 SELECT category, sum(yhat_upper) FILTER (WHERE ahead <= 30) AS units_30,
        sum(yhat_upper) FILTER (WHERE ahead <= 90) AS units_90
 FROM fut GROUP BY ALL"""
 
+# The forecast's upper bound over one lead time against the published reorder point, in DuckDB SQL.
+FORECAST_POLICY_GAP_SQL = f"""
+WITH fut AS ({_PLANNED_SQL}),
+f AS (SELECT category, avg(yhat_upper) FILTER (WHERE ahead <= 90) AS avg_upper_90 FROM fut GROUP BY ALL),
+p AS (SELECT * FROM policy_snapshot WHERE published_on = (SELECT max(published_on) FROM policy_snapshot))
+SELECT category, avg_upper_90, avg_upper_90 * avg_lead_time AS upper_lead_time, rop,
+       avg_upper_90 * avg_lead_time - rop AS gap, avg_upper_90 * avg_lead_time > rop AS exceeds
+FROM f LEFT JOIN p ON category = category_name"""
+
 # Accuracy of the published forecast in DuckDB SQL.
 FORECAST_ACCURACY_SQL = f"""
 WITH s AS (SELECT * FROM ({_LINED_UP_SQL}) WHERE y IS NOT NULL)

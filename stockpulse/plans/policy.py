@@ -84,7 +84,7 @@ def policy_view_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     path = run_folder(spark, "published/policy_view_csv")
     export_policy_view(inventory_policy(spark, base_dir), path)
-    return spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    return spark.read.options(**files.CSV_OPTIONS).csv(path)
 
 
 def policy_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,6 +92,11 @@ def policy_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_published_policy(read_table(spark, base_dir, "policy_snapshot"))
 
 
+def stock_cover_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories of the latest published policy by the days of demand their reorder point covers."""
+    return views.stock_cover_days(load_published_policy(read_table(spark, base_dir, "policy_snapshot")))
+
+
 def policy_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fresh policy against the latest published one: new, retired and changed."""
     published = load_published_policy(read_table(spark, base_dir, "policy_snapshot"))
@@ -213,3 +218,11 @@ SELECT coalesce(pub.category_name, cur.category_name) AS category_name,
        CASE WHEN pub.category_name IS NULL THEN 'new'
             WHEN cur.category_name IS NULL THEN 'retired' ELSE 'both' END AS state
 FROM pub FULL OUTER JOIN cur ON pub.category_name = cur.category_name"""
+
+# Days of demand covered by the latest published policy, in DuckDB SQL.
+STOCK_COVER_DAYS_SQL = """
+WITH p AS (
+  SELECT category_name, rop, avg_daily_demand,
+         CASE WHEN avg_daily_demand > 0 THEN rop / avg_daily_demand END AS cover_days
+  FROM policy_snapshot WHERE published_on = (SELECT max(published_on) FROM policy_snapshot))
+SELECT *, CAST(row_number() OVER (ORDER BY cover_days NULLS LAST, category_name) AS INTEGER) AS exposure_rank FROM p"""

@@ -1,9 +1,10 @@
 """Publishing jobs: insight tables, the policy file, the forecasts, and the
 nightly run that chains them after the fact-table load.
 
-Each stage writes its outputs under one folder and then a small progress
-marker; a rerun of the nightly job skips stages whose marker exists, so a
-stopped run resumes where it stopped.  Stages after a failed load do not run.
+Each stage of the nightly run writes its outputs under one folder and then a
+small progress marker.  Markers belong to a run over a feed: a stopped run
+resumes where it stopped, while a new feed, or a call after a finished run,
+starts a new run.  Stages after a failed load do not run.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ from stockpulse.operators import demand, forecast, insights
 from stockpulse.operators import policy as policy_ops
 from stockpulse.operators import policy_views
 from stockpulse.plans.cleaned import order_lines_clean
-from stockpulse.plans.ingest import ingest_order_lines
-from stockpulse.sources.facts import read_fact_table
+from stockpulse.plans.load import ingest_order_lines
 from stockpulse.plans.policy import INVENTORY_POLICY_SQL
-from stockpulse.session import run_folder
+from stockpulse.session import checkpoint_root, run_folder
 from stockpulse.sources import files
+from stockpulse.sources.facts import read_fact_table
 from stockpulse.sources.tables import read_table
+from stockpulse.sources.versions import source_signature
 
 log = logging.getLogger(__name__)
 
@@ -168,16 +170,20 @@ def _mark(spark: SparkSession, marker: str, stage: str) -> None:
 def run_nightly(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame:
     """Load the feed, then publish insight tables, policy and forecasts, in order.
 
-    A stage whose progress marker exists under ``work_dir`` is skipped, so a
-    rerun after a stop resumes with the first unfinished stage.  If the load
-    fails, later stages do not run and the error propagates.  Returns one row
-    per stage: its name, whether it ran or was skipped, and its output path.
+    The same ``work_dir`` serves every night.  If the last run over this very
+    feed stopped, its finished stages are skipped; otherwise all stages run.
+    If the load fails, later stages do not run and the error propagates.
+    Returns one row per stage: its name, whether it ran or was skipped, and its
+    output path.
     """
     fact_path = os.path.join(work_dir, "fact", "order_lines")
     stages = []
+    progress, run = os.path.join(work_dir, "_progress", source_signature(spark, raw)), 0
+    while _done(spark, os.path.join(progress, str(run), "finished")):
+        run += 1
 
     def stage(name: str, out: str, action) -> None:
-        marker = os.path.join(work_dir, "_progress", name)
+        marker = os.path.join(progress, str(run), name)
         if _done(spark, marker):
             stages.append((name, "skipped", out))
             return
@@ -193,12 +199,14 @@ def run_nightly(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame
     stage("policy", policy_path, lambda: publish_policy(spark, fact, policy_path))
     forecast_dir = os.path.join(work_dir, "published", "forecast")
     stage("forecast", forecast_dir, lambda: publish_forecasts(spark, fact, forecast_dir))
+    _mark(spark, os.path.join(progress, str(run), "finished"), "finished")
     return spark.createDataFrame(stages, "stage string, status string, output string")
 
 
 def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole nightly chain for the feed of ``base_dir`` in this run's folder."""
-    return run_nightly(spark, read_table(spark, base_dir, "order_lines"), run_folder(spark, "nightly"))
+    """Run the whole nightly chain for the feed of ``base_dir``, or what a stopped run has left of it."""
+    raw = read_table(spark, base_dir, "order_lines")
+    return run_nightly(spark, raw, os.path.join(checkpoint_root(spark), "stockpulse-nightly", source_signature(spark, raw)))
 
 
 def _two_decimals_sql(col: str) -> str:

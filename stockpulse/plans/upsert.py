@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.operators import upsert as ops
 from stockpulse.plans.cleaned import CLEAN_EXPORT_SQL, CLEAN_LINES_SQL, order_export_clean, order_lines_clean
+from stockpulse.plans.load import validate_feed
 from stockpulse.session import checkpoint_root, run_folder
+from stockpulse.sources.tables import read_table
 
 
 def create_versioned_table(spark: SparkSession, clean_lines: DataFrame, table_path: str) -> None:
@@ -28,7 +30,8 @@ def upsert_delivery(spark: SparkSession, table_path: str, clean_delivery: DataFr
 
 
 def order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build this run's merged table from the feed and merge the later delivery into it."""
+    """Build this run's merged table from the feed and merge the later delivery into it, once both pass the checks."""
+    validate_feed(read_table(spark, base_dir, "order_export"))
     path = run_folder(spark, "fact/order_lines_merged")
     create_versioned_table(spark, order_lines_clean(spark, base_dir), path)
     return upsert_delivery(spark, path, order_export_clean(spark, base_dir))

@@ -9,6 +9,21 @@ from pyspark.sql import types as T
 from stockpulse import schema
 
 
+# Settings under which any category name reads back as written: quotes are
+# doubled, an empty name is not NULL, and spaces and line breaks stay.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "\\N",
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "encoding": "UTF-8",
+}
+_WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": '""'}
+
+
 def policy_text(policy: DataFrame) -> DataFrame:
     """The eight policy columns in file order, numbers as text with two decimals.
 
@@ -30,13 +45,13 @@ def write_policy_csv(policy: DataFrame, path: str) -> None:
     order give the rows in that order.
     """
     ordered = policy.orderBy(F.col("rop").desc(), F.col("category_name").asc())
-    policy_text(ordered).write.mode("overwrite").option("header", True).csv(path)
+    policy_text(ordered).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_policy_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a written policy file back, every column as text."""
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in schema.POLICY_COLUMNS])
-    return spark.read.option("header", True).schema(text_schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
 
 
 # Display labels of the policy view's export, by policy column; std_lead_time
@@ -60,7 +75,7 @@ def write_policy_view_csv(view: DataFrame, path: str) -> None:
     """
     ordered = view.orderBy("rank") if "rank" in view.columns else view
     labelled = ordered.select(*[F.col(c).alias(POLICY_VIEW_LABELS.get(c, c)) for c in schema.POLICY_COLUMNS])
-    labelled.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    labelled.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_policy_file(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +87,7 @@ def read_policy_file(spark: SparkSession, path: str) -> DataFrame:
 
     numbers = [c for c in schema.POLICY_COLUMNS[1:]]
     try:
-        raw = spark.read.option("header", True).csv(path)
+        raw = spark.read.options(**CSV_OPTIONS).csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise

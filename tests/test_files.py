@@ -3,6 +3,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from stockpulse import schema
 from stockpulse.operators import demand
 from stockpulse.plans import policy as plans
 from stockpulse.plans.cleaned import order_lines_clean
@@ -36,9 +37,9 @@ def test_older_policy_file_without_deviation(spark, scratch_dir):
     # Made-up older publication without the lead-time deviation column.
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("category_name,avg_daily_demand,std_daily_demand,avg_lead_time,safety_stock,cycle_stock,rop\n")
-        fh.write("Cleats,70.19,16.37,3.51,195.1,246.1,441.2\n")
+        fh.write("Lanterns,4.00,1.50,2.25,6.7,9.0,15.7\n")
     row = files.read_policy_file(spark, path).first()
-    assert row.std_lead_time == 0.0 and row.rop == 441.2
+    assert row.std_lead_time == 0.0 and row.rop == 15.7
 
 
 def test_daily_demand_category_filter_reaches_the_scan(spark, sf0001):
@@ -59,3 +60,14 @@ def test_policy_view_export_query_reads_back_the_policy(spark, sf0001):
     for r in rows:
         p = policy[r["Category"]]
         assert float(r["ROP"]) == p.rop and abs(float(r["Avg Daily Demand"]) - p.avg_daily_demand) < 1e-9
+
+
+def test_any_category_name_survives_the_files(spark, scratch_dir):
+    names = ["", " edge ", 'a "quoted", name', "two\nlines", "back\\slash", "\\", "caf\u00e9,"]
+    numbers = ", ".join(f"{i + 1}.0D AS {c}" for i, c in enumerate(schema.POLICY_COLUMNS[1:]))
+    policy = spark.createDataFrame([(n,) for n in names], "category_name string").selectExpr("*", numbers.split(", ")[0], *numbers.split(", ")[1:])
+    files.write_policy_csv(policy, f"{scratch_dir}/policy")
+    assert sorted(r.category_name for r in files.read_policy_csv(spark, f"{scratch_dir}/policy").collect()) == sorted(names)
+    files.write_policy_view_csv(policy, f"{scratch_dir}/view")
+    view = spark.read.options(**files.CSV_OPTIONS).csv(f"{scratch_dir}/view")
+    assert sorted(r["Category"] for r in view.collect()) == sorted(names)

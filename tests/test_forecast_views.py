@@ -1,6 +1,7 @@
 import pytest
 
 from stockpulse.plans import forecasting as plans
+from stockpulse.plans import policy
 from tests.oracle import assert_same_rows
 
 QUERIES = [
@@ -11,6 +12,8 @@ QUERIES = [
     ("forecast_summary", plans.forecast_summary, plans.FORECAST_SUMMARY_SQL),
     ("peak_risk_day", plans.peak_risk_day, plans.PEAK_RISK_DAY_SQL),
     ("procurement_plan", plans.procurement_plan, plans.PROCUREMENT_PLAN_SQL),
+    ("forecast_policy_gap", plans.forecast_policy_gap, plans.FORECAST_POLICY_GAP_SQL),
+    ("stock_cover_days", policy.stock_cover_days, policy.STOCK_COVER_DAYS_SQL),
     ("forecast_accuracy", plans.forecast_accuracy, plans.FORECAST_ACCURACY_SQL),
 ]
 

@@ -6,6 +6,7 @@ from stockpulse import schema
 from stockpulse.operators import quality
 from stockpulse.operators.cleaning import clean_order_lines
 from stockpulse.plans import ingest as plans
+from stockpulse.plans import load
 from tests.oracle import assert_same_rows
 
 QUERIES = [
@@ -40,22 +41,22 @@ def raw_rows(spark, rows, columns=RAW_COLUMNS):
     return spark.createDataFrame(rows, ", ".join(f"{c} {'bigint' if c == 'order_id' else 'string'}" for c in columns))
 
 
-GOOD = (1, "10", "1/15/2018 0:00", "Cleats", "3", "4", "COMPLETE", "99.99", "15.0")
+GOOD = (7301, "2", "11/30/2016 18:25", "Camp Stoves", "6", "2", "PENDING", "58.5", "-4.75")
 
 
 def test_valid_row_passes(spark):
-    metrics = plans.validate_feed(raw_rows(spark, [GOOD]))
+    metrics = load.validate_feed(raw_rows(spark, [GOOD]))
     assert metrics.rows == 1 and all(v == 0 for v in metrics.negative_counts.values())
 
 
 def test_missing_columns_are_all_named(spark):
-    cols = [c for c in RAW_COLUMNS if c not in ("category_name", "sales")]
+    cols = [c for c in RAW_COLUMNS if c not in ("order_date_dateorders", "order_status")]
     df = raw_rows(spark, [tuple(v for c, v in zip(RAW_COLUMNS, GOOD) if c in cols)], cols)
-    with pytest.raises(ValueError, match="missing required columns: category_name, sales"):
-        plans.validate_feed(df)
+    with pytest.raises(ValueError, match="missing required columns: order_date_dateorders, order_status"):
+        load.validate_feed(df)
 
 
-@pytest.mark.parametrize("column,value", [("order_item_quantity", "-1"), ("days_for_shipping_real", "-2")])
+@pytest.mark.parametrize("column,value", [("order_item_quantity", " -0.5"), ("days_for_shipping_real", "-31.0")])
 def test_negative_values_fail_before_writing(spark, scratch_dir, column, value):
     row = tuple(value if c == column else v for c, v in zip(RAW_COLUMNS, GOOD))
     target = f"{scratch_dir}/fact"
@@ -67,21 +68,21 @@ def test_negative_values_fail_before_writing(spark, scratch_dir, column, value):
 
 
 def test_bad_number_becomes_null_and_row_stays(spark):
-    row = tuple("bad_value" if c == "order_item_quantity" else v for c, v in zip(RAW_COLUMNS, GOOD))
+    row = tuple("2 boxes" if c == "order_item_quantity" else v for c, v in zip(RAW_COLUMNS, GOOD))
     out = clean_order_lines(raw_rows(spark, [GOOD, row])).collect()
     assert len(out) == 2
-    assert sorted([r.order_item_quantity for r in out], key=lambda v: (v is None, v)) == [10.0, None]
+    assert sorted([r.order_item_quantity for r in out], key=lambda v: (v is None, v)) == [2.0, None]
 
 
 def test_text_is_stripped_and_nan_is_null(spark):
     rows = [
-        tuple("  Cleats \t" if c == "category_name" else v for c, v in zip(RAW_COLUMNS, GOOD)),
-        tuple(" Cleats" if c == "category_name" else v for c, v in zip(RAW_COLUMNS, GOOD)),
+        tuple("  Camp Stoves \t" if c == "category_name" else v for c, v in zip(RAW_COLUMNS, GOOD)),
+        tuple(" Camp Stoves" if c == "category_name" else v for c, v in zip(RAW_COLUMNS, GOOD)),
         tuple("nan" if c == "category_name" else v for c, v in zip(RAW_COLUMNS, GOOD)),
         tuple("Trail  Shoes" if c == "category_name" else v for c, v in zip(RAW_COLUMNS, GOOD)),
     ]
     out = [r.category_name for r in clean_order_lines(raw_rows(spark, rows)).collect()]
-    assert out == ["Cleats", "Cleats", None, "Trail  Shoes"]
+    assert out == ["Camp Stoves", "Camp Stoves", None, "Trail  Shoes"]
 
 
 @pytest.mark.parametrize(

@@ -71,3 +71,31 @@ def test_nightly_stops_when_ingest_fails(spark, sf0001, scratch_dir):
     import os
 
     assert not os.path.exists(f"{scratch_dir}/insights")
+
+
+def test_nightly_runs_again_for_a_new_feed_and_after_a_finished_run(spark, sf0001, scratch_dir, monkeypatch):
+    for name in ("publish_kpis", "publish_policy", "publish_forecasts"):
+        monkeypatch.setattr(plans, name, lambda *args: None)
+    raw = read_table(spark, sf0001, "order_lines")
+    for night in range(2):
+        feed = f"{scratch_dir}/feed{night}"
+        raw.where(f"order_item_id % 3 <= {night}").write.parquet(feed)
+        for _ in range(2):
+            report = plans.run_nightly(spark, spark.read.parquet(feed), f"{scratch_dir}/work").collect()
+            assert {r.status for r in report} == {"ran"} and len(report) == 4
+        assert spark.read.parquet(f"{scratch_dir}/work/fact/order_lines").count() == spark.read.parquet(feed).count()
+
+
+def test_refused_feed_reaches_no_analysis(spark, sf0001, scratch_dir):
+    # A feed with negative quantities, made for this test, which then is replaced by a good one.
+    from stockpulse.plans import policy, upsert
+
+    raw = read_table(spark, sf0001, "order_lines")
+    bad = raw.withColumn("order_item_quantity", F.lit("-1"))
+    bad.write.parquet(f"{scratch_dir}/order_lines.parquet")
+    for query in (policy.inventory_policy, upsert.order_upsert):
+        read_table(spark, sf0001, "order_export").write.mode("overwrite").parquet(f"{scratch_dir}/order_export.parquet")
+        with pytest.raises(ValueError, match="negative values"):
+            query(spark, scratch_dir)
+    raw.write.mode("overwrite").parquet(f"{scratch_dir}/order_lines.parquet")
+    assert policy.inventory_policy(spark, scratch_dir).count() > 0

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.operators import scenarios as operators
 from stockpulse.plans import scenarios as plans
 from tests.oracle import assert_same_rows
 
@@ -38,3 +39,16 @@ def test_rop_never_falls_as_z_or_multiplier_rises(spark, sf001):
             for b in pts:
                 if a[0] <= b[0] and a[1] <= b[1]:
                     assert a[2] <= b[2] + 1e-9, (cat, a, b)
+
+
+def test_grid_of_any_size(spark):
+    policy = spark.createDataFrame(
+        [("Tents", 8.0, 0.0, 3.0, 1.0), ("Maps", 3.0, 1.0, 4.0, 0.0)],
+        "category_name string, avg_daily_demand double, std_daily_demand double, avg_lead_time double, std_lead_time double",
+    )
+    grid = spark.range(120_000).selectExpr(
+        "id AS scenario_id", "'95%' AS service_level", "0.5 + id / 100000 AS lead_time_multiplier", "'grid' AS label"
+    )
+    rows = operators.scenario_grid(policy, grid)
+    assert rows.count() == 240_000
+    assert rows.select("scenario_id", "category_name").distinct().count() == 240_000

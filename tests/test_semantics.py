@@ -102,25 +102,27 @@ def _policy_lines(spark, rows):
     return spark.createDataFrame(rows, "category_name string, order_date date, order_item_quantity double, days_for_shipping_real double")
 
 
-def test_constant_demand_and_lead_time_need_no_safety_stock(spark):
-    start = dt.date(2023, 1, 1)
-    rows = [("Cleats", start + dt.timedelta(days=i), 10.0, 4.0) for i in range(60)]
+def test_only_lead_time_varies(spark):
+    # 8 units on each of two days, delivered after 2 and 4 days: mean lead time 3, sample deviation sqrt(2).
+    rows = [("Tents", dt.date(2016, 3, 1), 8.0, 2.0), ("Tents", dt.date(2016, 3, 9), 8.0, 4.0)]
     r = policy_ops.inventory_policy(_policy_lines(spark, rows), prefiltered=True).first()
-    assert (r.safety_stock, r.cycle_stock, r.rop) == (0.0, 40.0, 40.0)
+    # 1.645 * sqrt(0 * 3 + 64 * 2) = 18.611...
+    assert (r.safety_stock, r.cycle_stock, r.rop) == (18.6, 24.0, 42.6)
 
 
-def test_single_observation_has_zero_deviation(spark):
-    r = policy_ops.inventory_policy(_policy_lines(spark, [("Cleats", dt.date(2023, 6, 1), 5.0, 3.0)]), prefiltered=True).first()
-    assert (r.std_daily_demand, r.std_lead_time, r.safety_stock, r.rop) == (0.0, 0.0, 0.0, r.cycle_stock) and r.cycle_stock == 15.0
+def test_lines_of_one_day_are_one_observation(spark):
+    # 1 + 2 units on the only day: no deviation of demand, while lead times of 1 and 7 days still deviate.
+    rows = [("Maps", dt.date(2015, 7, 4), 1.0, 1.0), ("Maps", dt.date(2015, 7, 4), 2.0, 7.0)]
+    r = policy_ops.inventory_policy(_policy_lines(spark, rows), prefiltered=True).first()
+    # Deviation of lead time sqrt(18); 1.645 * sqrt(9 * 18) = 20.937...
+    assert (r.std_daily_demand, r.cycle_stock, r.safety_stock, r.rop) == (0.0, 12.0, 20.9, 32.9)
 
 
-def test_rop_order_of_three_categories(spark):
-    start = dt.date(2023, 1, 1)
-    rows = []
-    for name, q, lt in (("A", 50.0, 10.0), ("B", 5.0, 2.0), ("C", 20.0, 5.0)):
-        rows += [(name, start + dt.timedelta(days=i), q, lt) for i in range(60)]
+def test_policy_order_breaks_ties_by_name(spark):
+    day = dt.date(2017, 5, 2)
+    rows = [("Oars", day, 6.0, 2.0), ("Kayaks", day, 3.0, 4.0), ("Paddles", day, 1.0, 13.0)]
     got = policy_ops.inventory_policy(_policy_lines(spark, rows), prefiltered=True).orderBy(*policy_ops.policy_order()).collect()
-    assert [(r.category_name, r.rop) for r in got] == [("A", 500.0), ("C", 100.0), ("B", 10.0)]
+    assert [(r.category_name, r.rop) for r in got] == [("Paddles", 13.0), ("Kayaks", 12.0), ("Oars", 12.0)]
 
 
 def test_rounding_is_half_to_even_on_scaled_values(spark):
