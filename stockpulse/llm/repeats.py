@@ -33,12 +33,15 @@ from stockpulse.sources.tables import read_table
 
 #: Bytes that a repeated string has at least, and bytes in a minimizer.
 LENGTH = 50
-ANCHOR = 20
+ANCHOR = 16
 
 #: Bytes of text per bucket, on average, and of text that a task cuts into stretches at once.
 BUCKET_BYTES = 16 << 20
 PIECE_BYTES = 2 << 20
 
+#: Bytes of text whose stretches a task gathers before it compresses them by bucket.
+HELD_BYTES = 24 << 20
+
 #: Suffixes that are sorted at once; all stretches of a minimizer are sorted together.
 SUFFIXES_AT_ONCE = 200_000
 
@@ -149,22 +152,20 @@ def maximal_repeats(
                 yield docs[row[part]].min(), row[part], offset[part], length
 
 
-def pack(data: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, marks: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """The stretches of some texts by bucket, compressed."""
+def pack(data: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, marks: np.ndarray, buckets: int) -> Iterator[tuple[int, tuple]]:
+    """The stretches of some texts by bucket, as the fields that ``compressed`` takes."""
     text, start, count, anchor = stretches(data, ends)
     bucket = (anchor >> np.uint64(32)).astype(np.int64) % buckets
     order = np.argsort(bucket, kind="stable")
     edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
     first = np.concatenate([[0], ends])[text]
-    compressor = zstandard.ZstdCompressor(level=3)
     for low, high in zip(edges, edges[1:], strict=False):
         part = order[low:high]
         sizes = count[part] + LENGTH - 1
         stop = np.cumsum(sizes)
         content = data[np.repeat(start[part] - (stop - sizes), sizes) + np.arange(stop[-1])]
         held, which = np.unique(text[part], return_inverse=True)
-        fields = (
-            np.array([len(held), len(part)], np.int64),
+        yield int(bucket[part[0]]), (
             doc_ids[held],
             marks[held],
             which.astype(np.uint32),
@@ -173,7 +174,15 @@ def pack(data: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, marks: np.ndar
             count[part].astype(np.uint8),
             content,
         )
-        yield int(bucket[part[0]]), compressor.compress(b"".join(f.tobytes() for f in fields))
+
+
+def compressed(parts: list[tuple]) -> bytes:
+    """Packed stretches of one bucket as one compressed string; shared passages in it cost little."""
+    held = np.cumsum([0] + [len(part[0]) for part in parts])
+    parts = [(*part[:2], part[2] + np.uint32(before), *part[3:]) for part, before in zip(parts, held, strict=False)]
+    sizes = np.array([held[-1], sum(len(part[2]) for part in parts)], np.int64)
+    content = b"".join([sizes.tobytes(), *(np.concatenate(field).tobytes() for field in zip(*parts, strict=True))])
+    return zstandard.ZstdCompressor(level=6).compress(content)
 
 
 def unpack(content: bytes) -> tuple[np.ndarray, ...]:
@@ -194,15 +203,15 @@ def removals(packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     anchors = [unpack(content)[3] for content in packed]
     values, counts = np.unique(np.concatenate(anchors), return_counts=True)
     repeated = values[counts > 1]
+    if not len(repeated):
+        return
     for content in packed:  # most stretches are unique and go before any are put together
         doc, mark, start, anchor, count, data = unpack(content)
         sizes = count.astype(np.int64) + LENGTH - 1
-        keep = np.flatnonzero(np.isin(anchor, repeated))
+        keep = np.flatnonzero(repeated[np.minimum(np.searchsorted(repeated, anchor), len(repeated) - 1)] == anchor)
         first = np.cumsum(sizes) - sizes
         kept.append((doc[keep], mark[keep], start[keep], anchor[keep], sizes[keep], _padded(data, first[keep], sizes[keep])[:, :_WIDTH]))
     doc, mark, start, anchor, sizes, texts = (np.concatenate(column) for column in zip(*kept, strict=True))
-    if not len(doc):
-        return
     order = np.lexsort([doc, sizes, *texts.view(">u8").astype(np.uint64).T[::-1], anchor])
     doc, mark, start, anchor, sizes, texts = (x[order] for x in (doc, mark, start, anchor, sizes, texts))
     new = np.concatenate([[True], (texts[1:] != texts[:-1]).any(axis=1) | (sizes[1:] != sizes[:-1]) | (anchor[1:] != anchor[:-1])])
@@ -210,7 +219,8 @@ def removals(packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     head = members[:-1]
     texts = np.pad(texts[head], ((0, 0), (0, _WIDTH)))
     strings = sizes[head] - LENGTH + 1
-    found = [(np.arange(len(head)), np.zeros(len(head), np.int64), sizes[head], doc[head])]
+    several = np.flatnonzero(np.diff(members) > 1)
+    found = [(several, np.zeros(len(several), np.int64), sizes[head[several]], doc[head[several]])]
     groups = np.flatnonzero(np.diff(anchor[head].astype(np.int64), prepend=-1, append=-1))
     total = np.concatenate([[0], np.cumsum(strings)])
     place = 0
@@ -229,7 +239,17 @@ def removals(packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         which = np.repeat(members[row[part]] - (np.cumsum(times) - times), times) + np.arange(times.sum())
         later = doc[which] > np.repeat(first_doc[part], times)
         begin = start[which].astype(np.int64) + np.repeat(offset[part], times)
-        yield doc[which][later], mark[which][later], begin[later], (begin + np.repeat(length[part], times))[later]
+        yield widest(doc[which][later], mark[which][later], begin[later], (begin + np.repeat(length[part], times))[later])
+
+
+def widest(doc: np.ndarray, mark: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ranges that no other range of the same document contains."""
+    order = np.lexsort([-end, start, mark, doc])
+    doc, mark, start, end = doc[order], mark[order], start[order], end[order]
+    text = np.cumsum((np.diff(doc, prepend=doc[:1]) != 0) | (np.diff(mark, prepend=mark[:1]) != 0))
+    reach = np.maximum.accumulate((text << 32) + end)
+    keep = np.concatenate([np.ones(min(1, len(end)), bool), reach[1:] > reach[:-1]])
+    return doc[keep], mark[keep], start[keep], end[keep]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -244,16 +264,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = {}, 0
         for batch in in_pieces(batches, limit=PIECE_BYTES):
             column = batch.column("text").cast(pa.large_binary())
             ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
             data = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-            rows = list(
-                pack(data, ends[1:] - ends[0], batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy(), buckets)
-            )
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in rows], pa.int64()), pa.array([c for _, c in rows], pa.binary())], ["bucket", "content"]
-            )
+            doc_ids, marks = batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy()
+            for bucket, part in pack(data, ends[1:] - ends[0], doc_ids, marks, buckets):
+                held.setdefault(bucket, []).append(part)
+            size += len(data)
+            if size >= HELD_BYTES:
+                yield from rows_of(held)
+                held, size = {}, 0
+        yield from rows_of(held)
+
+    def rows_of(held: dict[int, list[tuple]]) -> Iterator[pa.RecordBatch]:
+        for bucket, parts in held.items():
+            columns = [pa.array([bucket], pa.int32()), pa.array([compressed(parts)], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "content"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = [content for batch in batches for content in batch.column("content").to_pylist()]
@@ -262,8 +290,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "mark", "start", "end"])
 
     return (
-        texts.mapInArrow(cut, "bucket bigint, content binary")
-        .repartition(buckets, "bucket")
+        texts.mapInArrow(cut, "bucket int, content binary")
+        .repartitionById(buckets, "bucket")
         .mapInArrow(search, "doc_id bigint, mark bigint, start bigint, end bigint")
     )
 
