@@ -309,11 +309,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     marked = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), text.alias("text"))
 
+    def squeeze(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=6).compress
+        for batch in in_pieces(batches):
+            texts = pa.array([compress(text.encode()) for text in batch.column("text").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("mark"), texts], ["doc_id", "mark", "text"])
+
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = zstandard.ZstdDecompressor().decompress
         for batch in in_pieces(batches):
             rows = []
             for text, starts, ends in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "ends")), strict=True):
-                data = text.encode()
+                data = decompress(text)
                 if not starts:
                     rows.append((len(data), 0, 0, data))
                     continue
@@ -327,7 +334,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
-    return marked.join(passages, ["doc_id", "mark"], "left").mapInArrow(
+    squeezed = marked.mapInArrow(squeeze, "doc_id bigint, mark bigint, text binary")
+    return squeezed.join(passages, ["doc_id", "mark"], "left").mapInArrow(
         remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
 
