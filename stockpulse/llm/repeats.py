@@ -33,17 +33,17 @@ from stockpulse.sources.tables import read_table
 
 #: Bytes that a repeated string has at least, and bytes in a minimizer.
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 14
 
 #: Bytes of text per bucket, on average, and of text that a task cuts into stretches at once.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 PIECE_BYTES = 2 << 20
 
 #: Bytes of text whose stretches a task gathers before it compresses them by bucket.
-HELD_BYTES = 24 << 20
+HELD_BYTES = 16 << 20
 
 #: Suffixes that are sorted at once; all stretches of a minimizer are sorted together.
-SUFFIXES_AT_ONCE = 200_000
+SUFFIXES_AT_ONCE = 100_000
 
 _WINDOW = LENGTH - ANCHOR + 1
 _LONGEST = LENGTH + _WINDOW - 1
@@ -200,7 +200,7 @@ def unpack(content: bytes) -> tuple[np.ndarray, ...]:
 def removals(packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Document id, mark, and first and last byte (exclusive) of what is to be removed, from all stretches of a bucket."""
     kept = []
-    anchors = [unpack(content)[3] for content in packed]
+    anchors = [unpack(content)[3].copy() for content in packed]  # a copy, so that the rest can go
     values, counts = np.unique(np.concatenate(anchors), return_counts=True)
     repeated = values[counts > 1]
     if not len(repeated):
@@ -303,9 +303,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``n_spans`` (removed runs) and ``kept`` (binary, as a run may end inside a
     character).  A null text counts as empty.
     """
-    passages = repeated_passages(docs).groupBy("doc_id", "mark").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
-    )
+    span = F.shiftleft("start", 32) + F.col("end")  # one number takes half the room of two in a shuffle
+    passages = repeated_passages(docs).groupBy("doc_id", "mark").agg(F.collect_list(span).alias("spans"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     marked = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), text.alias("text"))
 
@@ -319,16 +318,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         decompress = zstandard.ZstdDecompressor().decompress
         for batch in in_pieces(batches):
             rows = []
-            for text, starts, ends in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "ends")), strict=True):
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 data = decompress(text)
-                if not starts:
+                if not spans:
                     rows.append((len(data), 0, 0, data))
                     continue
+                starts, ends = np.divmod(np.array(spans, np.int64), 1 << 32)
                 depth = np.bincount(starts, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
                 keep = np.cumsum(depth)[: len(data)] == 0
-                spans = int((np.diff(keep.astype(np.int8), prepend=1) == -1).sum())
+                runs = int((np.diff(keep.astype(np.int8), prepend=1) == -1).sum())
                 kept = np.frombuffer(data, np.uint8)[keep]
-                rows.append((len(data), len(data) - len(kept), spans, kept.tobytes()))
+                rows.append((len(data), len(data) - len(kept), runs, kept.tobytes()))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (*[pa.int64()] * 3, pa.binary()), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
