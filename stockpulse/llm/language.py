@@ -188,8 +188,11 @@ def training_excerpts(labelled: DataFrame, excerpts: int = EXCERPTS, chars: int
     marked = labelled.where("text is not null and lang is not null").select(
         "lang", mark.alias("mark"), F.substring(F.col("text"), start.cast("int"), F.lit(chars)).alias("text")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
-    return marked.withColumn("place", place).where(F.col("place") <= excerpts).select("text", "lang")
+    # First within small shares of each language, so that one task ranks a bounded number of excerpts.
+    share = F.row_number().over(Window.partitionBy("lang", F.pmod("mark", F.lit(64))).orderBy("mark"))
+    whole = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
+    few = marked.withColumn("place", share).where(F.col("place") <= excerpts)
+    return few.withColumn("place", whole).where(F.col("place") <= excerpts).select("text", "lang")
 
 
 def train_on(labelled: DataFrame, excerpts: int = EXCERPTS) -> LanguageModel:
