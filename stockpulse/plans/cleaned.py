@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse import schema
@@ -32,10 +33,15 @@ def order_lines_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     source = table_path(base_dir, "order_lines")
     log = os.path.join(checkpoint_root(spark), "stockpulse-facts", source_signature(spark, source))
     path = current_version(spark, log)
-    if path is None:
-        path = run_folder(spark, "fact/clean_order_lines")
-        ingest_order_lines(spark, spark.read.parquet(source), path)
-        record_version(spark, log, path)
+    if path is not None:
+        try:
+            return read_fact_table(spark, path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # scratch folders may have been cleared since
+                raise
+    path = run_folder(spark, "fact/clean_order_lines")
+    ingest_order_lines(spark, spark.read.parquet(source), path)
+    record_version(spark, log, path)
     return read_fact_table(spark, path)
 
 
