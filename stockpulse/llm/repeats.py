@@ -76,7 +76,7 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut texts, joined in ``data`` and ending at ``ends``, into stretches with a common minimizer.
 
     Returns, for each stretch, its text, its first byte, the number of strings
-    that start in it, and the hash of its minimizer.
+    that start in it, the hash of its minimizer, and where that lies in it.
     """
     hashes = anchor_hashes(data)
     places = np.arange(len(hashes), dtype=np.uint64)
@@ -93,7 +93,7 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(inside)
     anchor, text = anchor[starts], text[starts]
     new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(text) != 0)])) if len(starts) else starts
-    return text[new], starts[new], np.diff(np.append(new, len(starts))), hashes[anchor[new]]
+    return text[new], starts[new], np.diff(np.append(new, len(starts))), hashes[anchor[new]], anchor[new] - starts[new]
 
 
 def _padded(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -154,7 +154,7 @@ def maximal_repeats(
 
 def pack(data: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, marks: np.ndarray, buckets: int) -> Iterator[tuple[int, tuple]]:
     """The stretches of some texts by bucket, as the fields that ``compressed`` takes."""
-    text, start, count, anchor = stretches(data, ends)
+    text, start, count, anchor, inside = stretches(data, ends)
     bucket = (anchor >> np.uint64(32)).astype(np.int64) % buckets
     order = np.argsort(bucket, kind="stable")
     edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
@@ -170,7 +170,7 @@ def pack(data: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, marks: np.ndar
             marks[held],
             which.astype(np.uint32),
             (start[part] - first[part]).astype(np.uint32),
-            (anchor[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32),
+            inside[part].astype(np.uint8),
             count[part].astype(np.uint8),
             content,
         )
@@ -181,32 +181,47 @@ def compressed(parts: list[tuple]) -> bytes:
     held = np.cumsum([0] + [len(part[0]) for part in parts])
     parts = [(*part[:2], part[2] + np.uint32(before), *part[3:]) for part, before in zip(parts, held, strict=False)]
     sizes = np.array([held[-1], sum(len(part[2]) for part in parts)], np.int64)
-    content = b"".join([sizes.tobytes(), *(np.concatenate(field).tobytes() for field in zip(*parts, strict=True))])
+    fields = [np.concatenate(field) for field in zip(*parts, strict=True)]
+    fields[3] = fields[3].view(np.uint8).reshape(-1, 4).T  # the high bytes of places, mostly zero, lie together
+    content = b"".join([sizes.tobytes(), *(field.tobytes() for field in fields)])
     return zstandard.ZstdCompressor(level=6).compress(content)
 
 
 def unpack(content: bytes) -> tuple[np.ndarray, ...]:
-    """Document id, mark, first byte, anchor, number of strings and bytes of each packed stretch."""
+    """Document id, mark, first byte, place of the minimizer, number of strings and bytes of each packed stretch."""
     raw = zstandard.ZstdDecompressor().decompress(content)
     held, rows = np.frombuffer(raw, np.int64, 2)
     place, fields = 16, []
-    for kind, size in ((np.int64, held), (np.int64, held), (np.uint32, rows), (np.uint32, rows), (np.uint32, rows), (np.uint8, rows)):
+    for kind, size in ((np.int64, held), (np.int64, held), (np.uint32, rows), (np.uint32, rows), (np.uint8, rows), (np.uint8, rows)):
         fields.append(np.frombuffer(raw, kind, size, place))
         place += int(size) * np.dtype(kind).itemsize
-    doc_ids, marks, which, start, anchor, count = fields
-    return doc_ids[which], marks[which], start, anchor, count, np.frombuffer(raw, np.uint8, offset=place)
+    doc_ids, marks, which, start, inside, count = fields
+    start = np.ascontiguousarray(start.view(np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return doc_ids[which], marks[which], start, inside, count, np.frombuffer(raw, np.uint8, offset=place)
+
+
+def minimizer_keys(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of the ``ANCHOR`` bytes at each place."""
+    words = np.lib.stride_tricks.sliding_window_view(data, 8)
+    first, last = (words[places + skip].view("<u8").ravel() for skip in (0, ANCHOR - 8))  # together they cover all bytes
+    keys = (first ^ first >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + last
+    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (keys >> np.uint64(32)).astype(np.uint32)
 
 
 def removals(packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Document id, mark, and first and last byte (exclusive) of what is to be removed, from all stretches of a bucket."""
-    kept = []
-    anchors = [unpack(content)[3].copy() for content in packed]  # a copy, so that the rest can go
+    kept, anchors = [], []
+    for content in packed:
+        *_, inside, count, data = unpack(content)
+        sizes = count.astype(np.int64) + LENGTH - 1
+        anchors.append(minimizer_keys(data, np.cumsum(sizes) - sizes + inside))
     values, counts = np.unique(np.concatenate(anchors), return_counts=True)
     repeated = values[counts > 1]
     if not len(repeated):
         return
-    for content in packed:  # most stretches are unique and go before any are put together
-        doc, mark, start, anchor, count, data = unpack(content)
+    for content, anchor in zip(packed, anchors, strict=True):  # most stretches are unique and go before any are put together
+        doc, mark, start, _, count, data = unpack(content)
         sizes = count.astype(np.int64) + LENGTH - 1
         keep = np.flatnonzero(repeated[np.minimum(np.searchsorted(repeated, anchor), len(repeated) - 1)] == anchor)
         first = np.cumsum(sizes) - sizes
