@@ -60,6 +60,7 @@ class ItemIndex:
 
     ids: list
     chars: list[np.ndarray]
+    lengths: np.ndarray
     edits: np.ndarray
     hashes: np.ndarray  # distinct, ascending
     first: np.ndarray  # where each hash's occurrences start in item and offset; one more at the end
@@ -82,6 +83,7 @@ class ItemIndex:
         return cls(
             [i for i, _ in found],
             chars,
+            lengths,
             np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // Q),
             hashes,
             np.append(first, len(every)),
@@ -91,8 +93,11 @@ class ItemIndex:
         )
 
 
-def candidate_bands(index: ItemIndex, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Items and first offsets of the bands of a text that share enough runs with the item, fullest first."""
+def candidate_bands(index: ItemIndex, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Items and first offsets of the bands of a text that share enough runs with the item, fullest first.
+
+    The third array has the fewest edits that the shared runs of each band leave possible.
+    """
     grams = gram_hashes(chars)
     place = np.flatnonzero(index.may_hold[grams >> np.uint64(64 - _FILTER_BITS)])
     slot = np.minimum(np.searchsorted(index.hashes, grams[place]), len(index.hashes) - 1)
@@ -108,10 +113,10 @@ def candidate_bands(index: ItemIndex, chars: np.ndarray) -> tuple[np.ndarray, np
     low = int(band.min(initial=0)) - 1
     keys, counts = np.unique(np.concatenate([item * bands + band - low, item * bands + band - 1 - low]), return_counts=True)
     item, band = keys // bands, keys % bands + low
-    lengths = np.array([len(c) for c in index.chars], np.int64)[item]
-    enough = np.flatnonzero(counts >= lengths + 1 - Q - index.edits[item] * Q)
+    fewest = np.maximum(0, -((counts - index.lengths[item] - 1 + Q) // Q))
+    enough = np.flatnonzero(fewest <= index.edits[item])
     enough = enough[np.argsort(-counts[enough], kind="stable")]
-    return item[enough], band[enough] * (index.edits[item[enough]] + 1)
+    return item[enough], band[enough] * (index.edits[item[enough]] + 1), fewest[enough]
 
 
 def banded_edits(item: np.ndarray, chars: np.ndarray, start: int, width: int, budget: int) -> int:
@@ -139,9 +144,9 @@ def items_in(index: ItemIndex, text: str | None) -> dict[int, int]:
     chars, found = normalized(text), {}
     if not len(index.hashes) or len(chars) < Q:
         return found
-    for item, start in zip(*(x.tolist() for x in candidate_bands(index, chars)), strict=True):
+    for item, start, fewest in zip(*(x.tolist() for x in candidate_bands(index, chars)), strict=True):
         budget = int(index.edits[item])
-        if found.get(item) != 0:
+        if fewest < found.get(item, budget + 1):
             edits = banded_edits(index.chars[item], chars, start - budget, 4 * budget + 2, budget)
             if edits <= budget:
                 found[item] = min(edits, found.get(item, edits))
