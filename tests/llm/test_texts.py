@@ -177,6 +177,26 @@ def test_passages_of_earlier_documents_go(spark, odd, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_passages_match_a_plain_search(spark):
+    # Made-up texts of pieces from a few passages, so that repeats overlap, nest and recur within a text.
+    random = np.random.default_rng(3)
+    passages = ["".join(random.choice(list("ab \u00e9"), 300)) for _ in range(4)] + ["ab" * 150]
+    texts = []
+    for _ in range(60):
+        cuts = [(random.integers(5), *sorted(random.integers(0, 300, 2))) for _ in range(random.integers(1, 6))]
+        texts.append("-".join(passages[which][low:high] for which, low, high in cuts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.without_repeats(docs).collect()}
+    earlier = set()
+    for doc_id, text in enumerate(texts):
+        data = text.encode()
+        strings = [data[i : i + repeats.LENGTH] for i in range(len(data) - repeats.LENGTH + 1)]
+        gone = {i + k for i, string in enumerate(strings) if string in earlier for k in range(repeats.LENGTH)}
+        kept = bytes(byte for i, byte in enumerate(data) if i not in gone)
+        assert got[doc_id] == (len(gone), sum(i - 1 not in gone for i in gone), kept)
+        earlier.update(strings)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
