@@ -9,6 +9,12 @@ hash, which depends on the string alone.  Neighbouring strings mostly have the
 same one, so a text falls into stretches with a common minimizer, and
 stretches are sent to the bucket of their minimizer.
 
+Documents are dealt into shares of bounded size.  A share sends each distinct
+stretch once, with the first of its documents that has it, so a bucket holds a
+passage once per share, however many documents copy it.  The bucket answers
+which parts of the stretch an earlier document has, and the share removes them
+from all its copies.
+
 A bucket sorts the suffixes of its stretches into a suffix array with the
 lengths of their common prefixes.  One scan with a stack visits all intervals
 of suffixes with a common prefix.  An interval whose suffixes are preceded by
@@ -21,6 +27,7 @@ document are removed.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +42,11 @@ from stockpulse.sources.tables import read_table
 LENGTH = 50
 ANCHOR = 14
 
-#: Bytes of text per bucket, on average, and of text that a task cuts into stretches at once.
+#: Bytes of text per bucket and per share of the documents, on average, and of text cut into stretches at once.
 BUCKET_BYTES = 8 << 20
+SHARE_BYTES = 16 << 20
 PIECE_BYTES = 2 << 20
 
-#: Bytes of text whose stretches a task gathers before it compresses them by bucket.
-HELD_BYTES = 16 << 20
-
 #: Suffixes that are sorted at once; all stretches of a minimizer are sorted together.
 SUFFIXES_AT_ONCE = 100_000
 
@@ -76,7 +81,8 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut texts, joined in ``data`` and ending at ``ends``, into stretches with a common minimizer.
 
     Returns, for each stretch, its text, its first byte, the number of strings
-    that start in it, the hash of its minimizer, and where that lies in it.
+    that start in it, the hash of its minimizer, where that lies in it, and a
+    hash of all its bytes.
     """
     hashes = anchor_hashes(data)
     places = np.arange(len(hashes), dtype=np.uint64)
@@ -88,22 +94,26 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     if size < _WINDOW:
         lowest = np.minimum(lowest[: len(lowest) - (_WINDOW - size)], lowest[_WINDOW - size :])
     anchor = (lowest & np.uint64((1 << _POSITION_BITS) - 1)).astype(np.int64)
-    text = np.searchsorted(ends, np.arange(len(anchor)), "right")
-    inside = np.arange(len(anchor)) + LENGTH <= ends[np.minimum(text, len(ends) - 1)]
-    starts = np.flatnonzero(inside)
+    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[: len(anchor)]
+    starts = np.flatnonzero(np.arange(len(anchor)) + LENGTH <= ends[text])
     anchor, text = anchor[starts], text[starts]
     new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(text) != 0)])) if len(starts) else starts
-    return text[new], starts[new], np.diff(np.append(new, len(starts))), hashes[anchor[new]], anchor[new] - starts[new]
+    text, start, count, anchor = text[new], starts[new], np.diff(np.append(new, len(starts))), anchor[new]
+    whole = count.astype(np.uint64)
+    for string in (start, start + count - 1):  # the first and the last string cover the stretch
+        for skip in (*range(0, LENGTH - ANCHOR, ANCHOR), LENGTH - ANCHOR):
+            whole = (whole ^ whole >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + hashes[string + skip]
+    return text, start, count, hashes[anchor], anchor - start, whole
 
 
 def _padded(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The bytes of all given ranges, each in a row of its own, followed by zeros up to the double width."""
-    rows = np.zeros((len(starts), 2 * _WIDTH), np.uint8)
+    """The bytes of all given ranges, each in a row of its own, followed by zeros."""
+    rows = np.zeros((len(starts), _WIDTH), np.uint8)
     columns = np.arange(_WIDTH)
     for low in range(0, len(starts), 1 << 16):
         part = slice(low, low + (1 << 16))
         places = np.minimum(starts[part, None] + columns, max(len(data) - 1, 0))
-        rows[part, :_WIDTH] = np.where(columns < sizes[part, None], data[places], 0)
+        rows[part] = np.where(columns < sizes[part, None], data[places], 0)
     return rows
 
 
@@ -152,52 +162,98 @@ def maximal_repeats(
                 yield docs[row[part]].min(), row[part], offset[part], length
 
 
-def pack(data: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, marks: np.ndarray, buckets: int) -> Iterator[tuple[int, tuple]]:
-    """The stretches of some texts by bucket, as the fields that ``compressed`` takes."""
-    text, start, count, anchor, inside = stretches(data, ends)
-    bucket = (anchor >> np.uint64(32)).astype(np.int64) % buckets
-    order = np.argsort(bucket, kind="stable")
-    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-    first = np.concatenate([[0], ends])[text]
-    for low, high in zip(edges, edges[1:], strict=False):
-        part = order[low:high]
-        sizes = count[part] + LENGTH - 1
-        stop = np.cumsum(sizes)
-        content = data[np.repeat(start[part] - (stop - sizes), sizes) + np.arange(stop[-1])]
-        held, which = np.unique(text[part], return_inverse=True)
-        yield int(bucket[part[0]]), (
-            doc_ids[held],
-            marks[held],
-            which.astype(np.uint32),
-            (start[part] - first[part]).astype(np.uint32),
-            inside[part].astype(np.uint8),
-            count[part].astype(np.uint8),
-            content,
-        )
-
-
-def compressed(parts: list[tuple]) -> bytes:
-    """Packed stretches of one bucket as one compressed string; shared passages in it cost little."""
-    held = np.cumsum([0] + [len(part[0]) for part in parts])
-    parts = [(*part[:2], part[2] + np.uint32(before), *part[3:]) for part, before in zip(parts, held, strict=False)]
-    sizes = np.array([held[-1], sum(len(part[2]) for part in parts)], np.int64)
-    fields = [np.concatenate(field) for field in zip(*parts, strict=True)]
-    fields[3] = fields[3].view(np.uint8).reshape(-1, 4).T  # the high bytes of places, mostly zero, lie together
-    content = b"".join([sizes.tobytes(), *(field.tobytes() for field in fields)])
-    return zstandard.ZstdCompressor(level=6).compress(content)
+@dataclass
+class Share:
+    """The stretches of some texts, equal ones together."""
+
+    data: np.ndarray
+    doc_ids: np.ndarray  # of each text, ascending
+    text: np.ndarray  # of each stretch, as are the next three
+    start: np.ndarray
+    count: np.ndarray
+    inside: np.ndarray
+    members: np.ndarray  # stretches, equal ones in a row with the first document's first
+    edges: np.ndarray  # where each distinct stretch starts in ``members``; one more at the end
+    ranked: np.ndarray  # distinct stretches by bucket, then by place
+    buckets: np.ndarray  # where each bucket starts in ``ranked``; one more at the end
+
+    @classmethod
+    def of(cls, data: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray, buckets: int) -> Share:
+        fields, low = [(np.zeros(0, np.int64),) * 6], 0
+        while low < len(ends):
+            before = int(ends[low - 1]) if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, before + PIECE_BYTES, "right")))
+            text, start, count, anchor, inside, whole = stretches(data[before : ends[high - 1]], ends[low:high] - before)
+            bucket = (anchor >> np.uint64(32)).astype(np.int64) % buckets
+            fields.append((text + low, start + before, count, inside, bucket, whole.view(np.int64)))
+            low = high
+        text, start, count, inside, bucket, whole = (np.concatenate(field) for field in zip(*fields, strict=True))
+        members = np.argsort(whole, kind="stable")
+        same = whole[members[1:]] == whole[members[:-1]]
+        alike = np.flatnonzero(same)
+        for low in range(0, len(alike), 1 << 16):  # equal hashes do not prove equal bytes
+            part = alike[low : low + (1 << 16)]
+            one, other = ((x, _padded(data, start[x], count[x] + LENGTH - 1)) for x in (members[part], members[part + 1]))
+            same[part] = (count[one[0]] == count[other[0]]) & (one[1] == other[1]).all(axis=1)
+        edges = np.append(np.flatnonzero(np.concatenate([[True], ~same])[: len(members)]), len(members))
+        heads = members[edges[:-1]]
+        ranked = np.lexsort([heads, bucket[heads]])
+        starts = np.searchsorted(bucket[heads][ranked], np.arange(buckets + 1))
+        return cls(data, doc_ids, text, start, count, inside, members, edges, ranked, starts)
+
+    def packed(self) -> Iterator[tuple[int, bytes]]:
+        """Each bucket with its distinct stretches and the first documents that hold them, compressed."""
+        compress = zstandard.ZstdCompressor(level=6).compress
+        for bucket in np.flatnonzero(np.diff(self.buckets)).tolist():
+            part = self.members[self.edges[self.ranked[self.buckets[bucket] : self.buckets[bucket + 1]]]]
+            held, times = np.unique(self.text[part], return_counts=True)
+            sizes = self.count[part] + LENGTH - 1
+            stop = np.cumsum(sizes)
+            fields = (
+                np.array([len(held), len(part)]),
+                _planes(np.diff(self.doc_ids[held], prepend=0)),
+                _planes(times),
+                self.inside[part].astype(np.uint8),
+                self.count[part].astype(np.uint8),
+                self.data[np.repeat(self.start[part] - (stop - sizes), sizes) + np.arange(stop[-1])],
+            )
+            yield bucket, compress(b"".join(field.tobytes() for field in fields))
+
+    def removed(self, answers: Iterable[tuple[int, bytes]]) -> np.ndarray:
+        """Whether each byte goes, given each bucket's answers about the stretches sent to it."""
+        doc = self.doc_ids[self.text[self.members]]
+        later = np.flatnonzero(doc > np.repeat(doc[self.edges[:-1]], np.diff(self.edges)))
+        begins, ends = [self.start[self.members[later]]], [(self.start + self.count + LENGTH - 1)[self.members[later]]]
+        for bucket, content in answers:
+            stretch, begin, end = np.frombuffer(zstandard.ZstdDecompressor().decompress(content), np.uint32).reshape(3, -1).astype(np.int64)
+            distinct = self.ranked[self.buckets[bucket] + stretch]
+            times = self.edges[distinct + 1] - self.edges[distinct]
+            which = np.repeat(self.edges[distinct] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+            start = self.start[self.members[which]]
+            begins.append(start + np.repeat(begin, times))
+            ends.append(start + np.repeat(end, times))
+        begin, end = np.concatenate(begins), np.concatenate(ends)
+        order = np.argsort(begin, kind="stable")
+        begin, reach = begin[order], np.maximum.accumulate(end[order])
+        new = np.flatnonzero(np.concatenate([[True], begin[1:] > reach[:-1]])[: len(begin)])
+        steps = np.zeros(len(self.data) + 1, np.int8)
+        steps[begin[new]] = 1
+        steps[reach[np.append(new[1:], len(begin)) - 1] if len(begin) else new] = -1
+        return np.cumsum(steps[:-1], dtype=np.int8).view(bool)
+
+
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """The bytes of 64-bit numbers, all lowest bytes first; the high ones are mostly zero and compress well."""
+    return np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T)
 
 
 def unpack(content: bytes) -> tuple[np.ndarray, ...]:
-    """Document id, mark, first byte, place of the minimizer, number of strings and bytes of each packed stretch."""
-    raw = zstandard.ZstdDecompressor().decompress(content)
-    held, rows = np.frombuffer(raw, np.int64, 2)
-    place, fields = 16, []
-    for kind, size in ((np.int64, held), (np.int64, held), (np.uint32, rows), (np.uint32, rows), (np.uint8, rows), (np.uint8, rows)):
-        fields.append(np.frombuffer(raw, kind, size, place))
-        place += int(size) * np.dtype(kind).itemsize
-    doc_ids, marks, which, start, inside, count = fields
-    start = np.ascontiguousarray(start.view(np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-    return doc_ids[which], marks[which], start, inside, count, np.frombuffer(raw, np.uint8, offset=place)
+    """First document, place of the minimizer, number of strings and bytes of each packed stretch."""
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(content), np.uint8)
+    held, rows = raw[:16].view(np.int64).tolist()
+    doc_ids, times = (np.ascontiguousarray(x.T).view("<i8").ravel() for x in raw[16 : 16 + 16 * held].reshape(2, 8, held))
+    inside, count, data = np.split(raw[16 + 16 * held :], [rows, 2 * rows])
+    return np.repeat(np.cumsum(doc_ids), times), inside, count, data
 
 
 def minimizer_keys(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -210,25 +266,29 @@ def minimizer_keys(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def removals(packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Document id, mark, and first and last byte (exclusive) of what is to be removed, from all stretches of a bucket."""
+    """What earlier documents have of the stretches that shares sent to a bucket.
+
+    Yields places in ``packed``, numbers of stretches there, and the first and
+    last byte (exclusive) of a part of the stretch that is to be removed.
+    """
     kept, anchors = [], []
     for content in packed:
-        *_, inside, count, data = unpack(content)
+        _, inside, count, data = unpack(content)
         sizes = count.astype(np.int64) + LENGTH - 1
         anchors.append(minimizer_keys(data, np.cumsum(sizes) - sizes + inside))
     values, counts = np.unique(np.concatenate(anchors), return_counts=True)
     repeated = values[counts > 1]
     if not len(repeated):
         return
-    for content, anchor in zip(packed, anchors, strict=True):  # most stretches are unique and go before any are put together
-        doc, mark, start, _, count, data = unpack(content)
+    for place, (content, anchor) in enumerate(zip(packed, anchors, strict=True)):  # most stretches are unique and go first
+        doc, _, count, data = unpack(content)
         sizes = count.astype(np.int64) + LENGTH - 1
         keep = np.flatnonzero(repeated[np.minimum(np.searchsorted(repeated, anchor), len(repeated) - 1)] == anchor)
         first = np.cumsum(sizes) - sizes
-        kept.append((doc[keep], mark[keep], start[keep], anchor[keep], sizes[keep], _padded(data, first[keep], sizes[keep])[:, :_WIDTH]))
-    doc, mark, start, anchor, sizes, texts = (np.concatenate(column) for column in zip(*kept, strict=True))
+        kept.append((doc[keep], np.full(len(keep), place), keep, anchor[keep], sizes[keep], _padded(data, first[keep], sizes[keep])))
+    doc, share, stretch, anchor, sizes, texts = (np.concatenate(column) for column in zip(*kept, strict=True))
     order = np.lexsort([doc, sizes, *texts.view(">u8").astype(np.uint64).T[::-1], anchor])
-    doc, mark, start, anchor, sizes, texts = (x[order] for x in (doc, mark, start, anchor, sizes, texts))
+    doc, share, stretch, anchor, sizes, texts = (x[order] for x in (doc, share, stretch, anchor, sizes, texts))
     new = np.concatenate([[True], (texts[1:] != texts[:-1]).any(axis=1) | (sizes[1:] != sizes[:-1]) | (anchor[1:] != anchor[:-1])])
     members = np.append(np.flatnonzero(new), len(doc))  # equal stretches, first document first
     head = members[:-1]
@@ -253,62 +313,19 @@ def removals(packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         times = members[row[part] + 1] - members[row[part]]
         which = np.repeat(members[row[part]] - (np.cumsum(times) - times), times) + np.arange(times.sum())
         later = doc[which] > np.repeat(first_doc[part], times)
-        begin = start[which].astype(np.int64) + np.repeat(offset[part], times)
-        yield widest(doc[which][later], mark[which][later], begin[later], (begin + np.repeat(length[part], times))[later])
+        begin = np.repeat(offset[part], times)[later]
+        which = which[later]
+        yield widest(share[which], stretch[which], begin, begin + np.repeat(length[part], times)[later])
 
 
-def widest(doc: np.ndarray, mark: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The ranges that no other range of the same document contains."""
-    order = np.lexsort([-end, start, mark, doc])
-    doc, mark, start, end = doc[order], mark[order], start[order], end[order]
-    text = np.cumsum((np.diff(doc, prepend=doc[:1]) != 0) | (np.diff(mark, prepend=mark[:1]) != 0))
-    reach = np.maximum.accumulate((text << 32) + end)
+def widest(share: np.ndarray, stretch: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ranges that no other range of the same stretch contains."""
+    order = np.lexsort([-end, start, stretch, share])
+    share, stretch, start, end = share[order], stretch[order], start[order], end[order]
+    group = np.cumsum((np.diff(share, prepend=share[:1]) != 0) | (np.diff(stretch, prepend=stretch[:1]) != 0))
+    reach = np.maximum.accumulate((group << 32) + end)
     keep = np.concatenate([np.ones(min(1, len(end)), bool), reach[1:] > reach[:-1]])
-    return doc[keep], mark[keep], start[keep], end[keep]
-
-
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``mark`` (a hash of the text), ``start`` and ``end`` of passages that earlier documents have.
-
-    Places are in bytes, end exclusive; passages may overlap.  Rows without an
-    id or text have none and serve no other row.  Rows with equal ids do not
-    count as earlier than each other.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), F.col("text").cast("string"))
-    texts = texts.where(f"doc_id IS NOT NULL AND octet_length(text) >= {LENGTH}")
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = {}, 0
-        for batch in in_pieces(batches, limit=PIECE_BYTES):
-            column = batch.column("text").cast(pa.large_binary())
-            ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-            data = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-            doc_ids, marks = batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy()
-            for bucket, part in pack(data, ends[1:] - ends[0], doc_ids, marks, buckets):
-                held.setdefault(bucket, []).append(part)
-            size += len(data)
-            if size >= HELD_BYTES:
-                yield from rows_of(held)
-                held, size = {}, 0
-        yield from rows_of(held)
-
-    def rows_of(held: dict[int, list[tuple]]) -> Iterator[pa.RecordBatch]:
-        for bucket, parts in held.items():
-            columns = [pa.array([bucket], pa.int32()), pa.array([compressed(parts)], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "content"])
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = [content for batch in batches for content in batch.column("content").to_pylist()]
-        if packed:
-            for columns in removals(packed):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "mark", "start", "end"])
-
-    return (
-        texts.mapInArrow(cut, "bucket int, content binary")
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(search, "doc_id bigint, mark bigint, start bigint, end bigint")
-    )
+    return share[keep], stretch[keep], start[keep], end[keep]
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -316,42 +333,87 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_bytes`` of the whole text, ``n_removed``,
     ``n_spans`` (removed runs) and ``kept`` (binary, as a run may end inside a
-    character).  A null text counts as empty.
+    character).  A null text counts as empty.  Rows without an id lose nothing
+    and serve no other row.  Rows with equal ids do not count as earlier than
+    each other.
     """
-    span = F.shiftleft("start", 32) + F.col("end")  # one number takes half the room of two in a shuffle
-    passages = repeated_passages(docs).groupBy("doc_id", "mark").agg(F.collect_list(span).alias("spans"))
+    total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    buckets, shares = total // BUCKET_BYTES + 1, total // SHARE_BYTES + 1
+    # A share is cut twice, before and after the search, so its rows depend on their values alone.
+    dealt = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("doc_id", "text"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    marked = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), text.alias("text"))
+    marked = docs.select(F.col("doc_id").cast("long"), text.alias("text")).select(
+        F.pmod(dealt, F.lit(shares)).cast("int").alias("share"), "doc_id", "text"
+    )
 
     def squeeze(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=6).compress
         for batch in in_pieces(batches):
             texts = pa.array([compress(text.encode()) for text in batch.column("text").to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("mark"), texts], ["doc_id", "mark", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("share"), batch.column("doc_id"), texts], ["share", "doc_id", "text"])
 
-    def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def opened(rows: pa.Table) -> tuple[pa.Array, list[bytes], Share]:
+        """Ids and texts, those that can share a passage first and by id, and the stretches of these."""
         decompress = zstandard.ZstdDecompressor().decompress
-        for batch in in_pieces(batches):
-            rows = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-                data = decompress(text)
-                if not spans:
-                    rows.append((len(data), 0, 0, data))
-                    continue
-                starts, ends = np.divmod(np.array(spans, np.int64), 1 << 32)
-                depth = np.bincount(starts, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
-                keep = np.cumsum(depth)[: len(data)] == 0
-                runs = int((np.diff(keep.astype(np.int8), prepend=1) == -1).sum())
-                kept = np.frombuffer(data, np.uint8)[keep]
-                rows.append((len(data), len(data) - len(kept), runs, kept.tobytes()))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (*[pa.int64()] * 3, pa.binary()), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-            )
+        texts = [decompress(text) for text in rows.column("text").to_pylist()]
+        ids = rows.column("doc_id").to_pylist()
+        searched = [doc_id is not None and len(text) >= LENGTH for doc_id, text in zip(ids, texts, strict=True)]
+        order = sorted(range(len(ids)), key=lambda row: (not searched[row], ids[row] or 0, texts[row]))
+        ids, texts, upto = [ids[row] for row in order], [texts[row] for row in order], sum(searched)
+        data = np.frombuffer(b"".join(texts[:upto]), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, texts[:upto]), np.int64, upto))
+        return pa.array(ids, pa.int64()), texts, Share.of(data, ends, np.array(ids[:upto], np.int64), buckets)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        share = rows.column("share")[0].as_py()
+        packed = list(opened(rows)[2].packed())
+        columns = [[share] * len(packed), [bucket for bucket, _ in packed], [content for _, content in packed]]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, sent, strict=True)], ["share", "bucket", "content"])
 
-    squeezed = marked.mapInArrow(squeeze, "doc_id bigint, mark bigint, text binary")
-    return squeezed.join(passages, ["doc_id", "mark"], "left").mapInArrow(
-        remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked: dict[int, list[tuple[int, bytes]]] = {}
+        for batch in batches:
+            for share, bucket, content in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                asked.setdefault(bucket, []).append((share, content))
+        compress = zstandard.ZstdCompressor(level=6).compress
+        for bucket, rows in asked.items():
+            for place, *found in removals([content for _, content in rows]):
+                edges = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
+                numbers = np.stack(found).astype(np.uint32)
+                answers = [compress(numbers[:, low:high].tobytes()) for low, high in zip(edges, edges[1:], strict=False)]
+                columns = [[rows[p][0] for p in place[edges[:-1]]], [bucket] * len(answers), answers]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, sent, strict=True)], ["share", "bucket", "content"]
+                )
+
+    def remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, texts, share = opened(rows)
+        gone = share.removed(zip(answers.column("bucket").to_pylist(), answers.column("content").to_pylist(), strict=True))
+        result, place = [], 0
+        for text in texts:
+            cut = gone[place : place + len(text)]  # empty for texts that were not searched
+            place += len(text)
+            if not cut.any():
+                result.append((len(text), 0, 0, text))
+                continue
+            runs = int(cut[0]) + int((cut[1:] > cut[:-1]).sum())
+            kept = np.frombuffer(text, np.uint8)[~cut].tobytes()
+            result.append((len(text), len(text) - len(kept), runs, kept))
+        columns = [pa.array(c, t) for c, t in zip(zip(*result, strict=True), (*[pa.int64()] * 3, pa.binary()), strict=True)]
+        return pa.table([ids, *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    sent = (pa.int32(), pa.int32(), pa.binary())
+    squeezed = marked.mapInArrow(squeeze, "share int, doc_id bigint, text binary")
+    answers = (
+        squeezed.groupBy("share")
+        .applyInArrow(ask, "share int, bucket int, content binary")
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(search, "share int, bucket int, content binary")
+    )
+    return (
+        squeezed.groupBy("share")
+        .cogroup(answers.groupBy("share"))
+        .applyInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     )
 
 

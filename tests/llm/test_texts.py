@@ -197,6 +197,16 @@ def test_passages_match_a_plain_search(spark):
         earlier.update(strings)
 
 
+def test_copies_of_a_passage_are_sent_once():
+    line = np.frombuffer(LINE.encode(), np.uint8)
+
+    def sent(copies: int) -> list[tuple]:
+        share = repeats.Share.of(np.tile(line, copies), np.arange(1, copies + 1) * len(line), np.arange(copies) + 4, 3)
+        return [(bucket, *(part.tolist() for part in repeats.unpack(content))) for bucket, content in share.packed()]
+
+    assert sent(1) and sent(500) == sent(1)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
