@@ -6,12 +6,14 @@ edits.  By the q-gram lemma, an item of ``m`` characters and a stretch within
 characters, at offsets that differ by ``k`` at most.  Shared runs are counted
 by offset in bands that overlap, so that each such range of offsets lies whole
 in one band.  Only bands that reach the count are aligned, within the band.
+Items too short for such a run are found where they stand alone, unchanged.
 
 Texts are compared in lower case with white space runs as one space.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,21 +31,26 @@ Q = 8
 #: Edits allowed per character of an item.
 EDIT_RATE = 0.1
 
-#: Items with fewer characters say too little to prove a leak and are not searched.
-LEAST_CHARS = 40
-
 #: Characters of benchmark items that are searched in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
 
 _FILTER_BITS = 22
 
+#: Where a word or a sign starts that does not continue a word.
+_START = re.compile(r"(?<!\w)(?=\S)")
+_WORD_CHAR = re.compile(r"\w")
+
 
 def normalized(text: str | None) -> np.ndarray:
     """Code points of the text in lower case, with each run of white space as one space."""
     return np.frombuffer(" ".join((text or "").lower().split()).encode("utf-32-le", "surrogatepass"), "<u4")
 
 
+def _string(chars: np.ndarray) -> str:
+    return chars.tobytes().decode("utf-32-le", "surrogatepass")
+
+
 def gram_hashes(chars: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``Q`` characters from each position."""
     hashes, length = chars.astype(np.uint64) + np.uint64(1), 1
@@ -67,11 +74,16 @@ class ItemIndex:
     item: np.ndarray
     offset: np.ndarray
     may_hold: np.ndarray  # by the top bits of a hash
+    short: dict[str, list[int]]  # places of items with fewer than ``Q`` characters, by text
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None], edit_rate: float = EDIT_RATE) -> ItemIndex:
-        found = [(i, c) for i, c in zip(ids, map(normalized, texts), strict=True) if len(c) >= LEAST_CHARS]
+        found = [(i, c) for i, c in zip(ids, map(normalized, texts), strict=True) if len(c)]
         chars = [c for _, c in found]
+        short: dict[str, list[int]] = {}
+        for place, c in enumerate(chars):
+            if len(c) < Q:
+                short.setdefault(_string(c), []).append(place)
         grams = [gram_hashes(c) for c in chars]
         sizes = np.array([len(g) for g in grams], np.int64)
         every = np.concatenate([*grams, np.zeros(0, np.uint64)])
@@ -84,12 +96,13 @@ class ItemIndex:
             [i for i, _ in found],
             chars,
             lengths,
-            np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // Q),
+            np.maximum(0, np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // Q)),
             hashes,
             np.append(first, len(every)),
             np.repeat(np.arange(len(grams)), sizes)[order],
             (np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order],
             may_hold,
+            short,
         )
 
 
@@ -139,9 +152,21 @@ def banded_edits(item: np.ndarray, chars: np.ndarray, start: int, width: int, bu
     return int(edits.min())
 
 
+def short_items_in(index: ItemIndex, text: str) -> Iterator[int]:
+    """Places of the items under ``Q`` characters that the text holds, not as parts of longer words."""
+    sizes = sorted({len(item) for item in index.short})
+    for start in (match.start() for match in _START.finditer(text)):
+        for size in sizes:
+            places = index.short.get(text[start : start + size])
+            if places and not _WORD_CHAR.match(text, start + size):
+                yield from places
+
+
 def items_in(index: ItemIndex, text: str | None) -> dict[int, int]:
     """The fewest edits for each item (by place in the index) that the text holds."""
     chars, found = normalized(text), {}
+    if index.short:
+        found = dict.fromkeys(short_items_in(index, _string(chars)), 0)
     if not len(index.hashes) or len(chars) < Q:
         return found
     for item, start, fewest in zip(*(x.tolist() for x in candidate_bands(index, chars)), strict=True):

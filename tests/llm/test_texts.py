@@ -156,6 +156,17 @@ def test_leaks_within_the_edit_budget(spark, odd, empty):
     assert decontamination.benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_short_items_are_found(spark):
+    docs = spark.createDataFrame(
+        [(1, "So:  What is\n2 + 2? Four."), (2, "a concatenation"), (3, "the cat, again"), (4, "cat"), (5, "what was 2 - 2")],
+        "doc_id bigint, text string",
+    )
+    benchmark = spark.createDataFrame([(1, "What is 2 + 2?"), (2, "Cat"), (3, " "), (4, "cat")], "item_id bigint, text string")
+    leaks = [(1, 1, 0), (3, 2, 0), (3, 4, 0), (4, 2, 0), (4, 4, 0)]
+    assert sorted(map(tuple, decontamination.benchmark_leaks(docs, benchmark).collect())) == leaks
+    assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {2, 5}
+
+
 def test_targets_are_reshared(spark, odd, empty):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 100), ("c", 0)], "source string, source_size bigint")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
