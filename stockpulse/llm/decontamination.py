@@ -6,6 +6,8 @@ edits.  By the q-gram lemma, an item of ``m`` characters and a stretch within
 characters, at offsets that differ by ``k`` at most.  Shared runs are counted
 by offset in bands that overlap, so that each such range of offsets lies whole
 in one band.  Only bands that reach the count are aligned, within the band.
+Of a long item, a part of ``PART_CHARS`` within its own edits is enough, so the
+bands of long items have to reach the count of such a part only.
 Items too short for such a run are found where they stand alone, unchanged.
 
 Texts are compared in lower case with white space runs as one space.
@@ -31,6 +33,10 @@ Q = 8
 #: Edits allowed per character of an item.
 EDIT_RATE = 0.1
 
+#: Characters of a long item that prove a leak, and between the starts of the parts that are compared.
+PART_CHARS = 200
+PART_STEP = 50
+
 #: Characters of benchmark items that are searched in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
@@ -69,6 +75,7 @@ class ItemIndex:
     chars: list[np.ndarray]
     lengths: np.ndarray
     edits: np.ndarray
+    part_edits: np.ndarray  # allowed in a part of the item, or in all of a short one
     hashes: np.ndarray  # distinct, ascending
     first: np.ndarray  # where each hash's occurrences start in item and offset; one more at the end
     item: np.ndarray
@@ -92,11 +99,16 @@ class ItemIndex:
         may_hold = np.zeros(1 << _FILTER_BITS, bool)
         may_hold[hashes >> np.uint64(64 - _FILTER_BITS)] = True
         lengths = np.array([len(c) for c in chars], np.int64)
+        edits, part_edits = (
+            np.maximum(0, np.minimum((sizes * edit_rate).astype(np.int64), (sizes - Q) // Q))
+            for sizes in (lengths, np.minimum(lengths, PART_CHARS))
+        )
         return cls(
             [i for i, _ in found],
             chars,
             lengths,
-            np.maximum(0, np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // Q)),
+            edits,
+            part_edits,
             hashes,
             np.append(first, len(every)),
             np.repeat(np.arange(len(grams)), sizes)[order],
@@ -109,7 +121,7 @@ class ItemIndex:
 def candidate_bands(index: ItemIndex, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Items and first offsets of the bands of a text that share enough runs with the item, fullest first.
 
-    The third array has the fewest edits that the shared runs of each band leave possible.
+    The third array has the fewest edits of the whole item that the shared runs of each band leave possible.
     """
     grams = gram_hashes(chars)
     place = np.flatnonzero(index.may_hold[grams >> np.uint64(64 - _FILTER_BITS)])
@@ -127,7 +139,8 @@ def candidate_bands(index: ItemIndex, chars: np.ndarray) -> tuple[np.ndarray, np
     keys, counts = np.unique(np.concatenate([item * bands + band - low, item * bands + band - 1 - low]), return_counts=True)
     item, band = keys // bands, keys % bands + low
     fewest = np.maximum(0, -((counts - index.lengths[item] - 1 + Q) // Q))
-    enough = np.flatnonzero(fewest <= index.edits[item])
+    part = np.minimum(index.lengths[item], PART_CHARS)
+    enough = np.flatnonzero((fewest <= index.edits[item]) | (counts >= part + 1 - Q - index.part_edits[item] * Q))
     enough = enough[np.argsort(-counts[enough], kind="stable")]
     return item[enough], band[enough] * (index.edits[item[enough]] + 1), fewest[enough]
 
@@ -162,20 +175,39 @@ def short_items_in(index: ItemIndex, text: str) -> Iterator[int]:
                 yield from places
 
 
+def part_edits(item: np.ndarray, chars: np.ndarray, start: int, width: int, budget: int) -> int:
+    """Edits of the first part of a long item that the text holds within ``budget``, or a number over it."""
+    last = len(item) - PART_CHARS
+    for skip in [*range(0, last, PART_STEP), last]:
+        edits = banded_edits(item[skip : skip + PART_CHARS], chars, start + skip, width, budget)
+        if edits <= budget:
+            return edits
+    return budget + 1
+
+
 def items_in(index: ItemIndex, text: str | None) -> dict[int, int]:
-    """The fewest edits for each item (by place in the index) that the text holds."""
+    """The fewest edits for each item (by place in the index) that the text holds.
+
+    If the text holds only parts of an item, the edits are those of one part.
+    """
     chars, found = normalized(text), {}
     if index.short:
         found = dict.fromkeys(short_items_in(index, _string(chars)), 0)
     if not len(index.hashes) or len(chars) < Q:
         return found
+    partly: dict[int, int] = {}
     for item, start, fewest in zip(*(x.tolist() for x in candidate_bands(index, chars)), strict=True):
         budget = int(index.edits[item])
+        place = (index.chars[item], chars, start - budget, 4 * budget + 2)
         if fewest < found.get(item, budget + 1):
-            edits = banded_edits(index.chars[item], chars, start - budget, 4 * budget + 2, budget)
+            edits = banded_edits(*place, budget)
             if edits <= budget:
                 found[item] = min(edits, found.get(item, edits))
-    return found
+        if item not in found and item not in partly and index.lengths[item] > PART_CHARS:
+            edits = part_edits(*place, int(index.part_edits[item]))
+            if edits <= index.part_edits[item]:
+                partly[item] = edits
+    return partly | found
 
 
 def _blocks(benchmark: DataFrame, edit_rate: float) -> Iterator[ItemIndex]:

@@ -156,6 +156,16 @@ def test_leaks_within_the_edit_budget(spark, odd, empty):
     assert decontamination.benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_long_quotes_of_an_item_are_found(spark):
+    # Made-up words, so that no part of the item recurs by chance.
+    random = np.random.default_rng(5)
+    item, other = (" ".join("".join(random.choice(list("abcdefghij"), 6)) for _ in range(60))[:300] for _ in range(2))
+    texts = [item, other + item[:250], item[30:280] + other, other + item[50:] + other, item[:120] + other, other]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    assert sorted(map(tuple, decontamination.benchmark_leaks(docs, benchmark).collect())) == [(i, 1, 0) for i in range(4)]
+
+
 def test_short_items_are_found(spark):
     docs = spark.createDataFrame(
         [(1, "So:  What is\n2 + 2? Four."), (2, "a concatenation"), (3, "the cat, again"), (4, "cat"), (5, "what was 2 - 2")],
