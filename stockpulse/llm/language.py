@@ -182,17 +182,22 @@ def document_probabilities(model: LanguageModel, texts: list[str | None]) -> np.
 
 
 def training_excerpts(labelled: DataFrame, excerpts: int = EXCERPTS, chars: int = EXCERPT_CHARS) -> DataFrame:
-    """Up to ``excerpts`` excerpts for each ``lang``, from places in the texts that depend on their hashes."""
+    """Up to ``excerpts`` excerpts for each ``lang``, from places in the texts that depend on their hashes.
+
+    Copies of a text count once.
+    """
     mark = F.xxhash64("text", "lang")
     start = F.pmod(mark, F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     marked = labelled.where("text is not null and lang is not null").select(
         "lang", mark.alias("mark"), F.substring(F.col("text"), start.cast("int"), F.lit(chars)).alias("text")
     )
+    # Hashes are ranked without their texts, so that finding copies moves little.
     # First within small shares of each language, so that one task ranks a bounded number of excerpts.
     share = F.row_number().over(Window.partitionBy("lang", F.pmod("mark", F.lit(64))).orderBy("mark"))
     whole = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
-    few = marked.withColumn("place", share).where(F.col("place") <= excerpts)
-    return few.withColumn("place", whole).where(F.col("place") <= excerpts).select("text", "lang")
+    few = marked.select("lang", "mark").distinct().withColumn("place", share).where(F.col("place") <= excerpts)
+    chosen = few.withColumn("place", whole).where(F.col("place") <= excerpts).select("lang", "mark")
+    return marked.join(F.broadcast(chosen), ["lang", "mark"]).distinct().select("text", "lang")
 
 
 def train_on(labelled: DataFrame, excerpts: int = EXCERPTS) -> LanguageModel:

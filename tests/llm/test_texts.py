@@ -156,6 +156,12 @@ def test_leaks_within_the_edit_budget(spark, odd, empty):
     assert decontamination.benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_copies_are_one_training_excerpt(spark):
+    rows = [(f"text number {n}", lang) for n in range(8) for lang in ("en", "de") for _ in range(20)]
+    got = language.training_excerpts(spark.createDataFrame(rows, "text string, lang string"), excerpts=5).collect()
+    assert len(got) == len(set(got)) == 10 and Counter(row.lang for row in got) == {"en": 5, "de": 5}
+
+
 def test_long_quotes_of_an_item_are_found(spark):
     # Made-up words, so that no part of the item recurs by chance.
     random = np.random.default_rng(5)
