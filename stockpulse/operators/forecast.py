@@ -311,16 +311,22 @@ def forecast_policy_gap(lined_up: DataFrame, policy: DataFrame, days: int = 90)
     )
 
 
-def procurement_plan(lined_up: DataFrame, short: int = schema.SHORT_HORIZON_DAYS, long: int = 90) -> DataFrame:
-    """Units to procure per category: summed upper bounds within 30 and 90 days of the cutoff."""
+def dated_procurement_plan(lined_up: DataFrame, short: int = schema.SHORT_HORIZON_DAYS, long: int = 90) -> DataFrame:
+    """The procurement plan with each category's ``cutoff``, NULL without actuals."""
     fut = planned_rows(lined_up)
     ahead = F.col("days_ahead")
     return fut.groupBy("category").agg(
         F.sum(F.when(ahead <= short, F.col("yhat_upper"))).alias("units_30"),
         F.sum(F.when(ahead <= long, F.col("yhat_upper"))).alias("units_90"),
+        F.max("cutoff").alias("cutoff"),
     )
 
 
+def procurement_plan(lined_up: DataFrame, short: int = schema.SHORT_HORIZON_DAYS, long: int = 90) -> DataFrame:
+    """Units to procure per category: summed upper bounds within 30 and 90 days of the cutoff."""
+    return dated_procurement_plan(lined_up, short, long).drop("cutoff")
+
+
 def forecast_accuracy(lined_up: DataFrame) -> DataFrame:
     """Error, bias and interval coverage per category on days with actuals."""
     scored = lined_up.where(F.col("y").isNotNull())
@@ -382,4 +388,3 @@ def backtest(
     return cutoffs.join(scores, [*keys, "cutoff"], "left").select(
         *keys, "cutoff", F.coalesce("days", F.lit(0)).cast("long").alias("days"), "mae", "coverage_pct"
     )
-

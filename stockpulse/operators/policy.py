@@ -27,9 +27,20 @@ from stockpulse import schema
 from stockpulse.functions.rounding import round1_half_even
 from stockpulse.operators.demand import DEFAULT_KEYS, valid_status
 
+_POOLED = ("observed_days", "avg_daily_demand", "std_daily_demand", "lines", "lead_sum", "lead_sq")
+
 STAT_COLUMNS = ("avg_daily_demand", "std_daily_demand", "avg_lead_time", "std_lead_time")
 
 
+def is_policy_line(excluded: Sequence[str] = schema.EXCLUDED_STATUSES) -> Column:
+    """Valid status, and the category, quantity, actual lead time and date text all present."""
+    present = ("category_name", "order_item_quantity", "days_for_shipping_real", "order_date_dateorders")
+    found = valid_status("order_status", excluded)
+    for column in present:
+        found = found & F.col(column).isNotNull()
+    return found
+
+
 def policy_input(
     lines: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
@@ -44,15 +55,8 @@ def policy_input(
     may be NULL (a NULL market is its own group).
     """
     keys = list(keys)
-    cond = (
-        valid_status("order_status", excluded)
-        & F.col("category_name").isNotNull()
-        & F.col("order_item_quantity").isNotNull()
-        & F.col("days_for_shipping_real").isNotNull()
-        & F.col("order_date_dateorders").isNotNull()
-    )
     cols = keys + [c for c in ("order_date", "order_item_quantity", "days_for_shipping_real") if c not in keys]
-    return lines.where(cond).select(*cols)
+    return lines.where(is_policy_line(excluded)).select(*cols)
 
 
 def demand_stats(inputs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
@@ -86,12 +90,15 @@ def lead_time_stats(inputs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
     )
 
 
-def policy_day_parts(inputs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def policy_day_parts(
+    inputs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, more: Sequence[Column] = ()
+) -> DataFrame:
     """Per (key, day): the day's units and the count, sum and central second
     moment of its lead times.  Lines without a parsed day form a NULL day.
 
     These parts merge by addition, so they can be kept as streaming state and
     updated by late lines before ``pool_policy_parts`` finishes the statistics.
+    ``more`` holds further aggregates, which ride on the same pass.
     """
     lead = F.col("days_for_shipping_real")
     return inputs.groupBy(*keys, "order_date").agg(
@@ -99,15 +106,18 @@ def policy_day_parts(inputs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> D
         F.count(lead).alias("n"),
         F.sum(lead).alias("s"),
         (F.var_pop(lead) * F.count(lead)).alias("m2"),
+        *more,
     )
 
 
-def pool_policy_parts(parts: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def pool_policy_parts(
+    parts: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, more: Sequence[Column] = ()
+) -> DataFrame:
     """Demand and lead-time statistics per key from ``policy_day_parts`` rows.
 
     Demand is over the dated parts only; lead time pools every part, using
     ``M2 = sum(m2_d) + sum(s_d^2 / n_d) - (sum s_d)^2 / N``.  Keys without a
-    parsed day are dropped.
+    parsed day are dropped.  ``more`` merges the further aggregates of the parts.
     """
     keys = list(keys)
     dated_units = F.when(F.col("order_date").isNotNull(), F.col("units"))
@@ -118,6 +128,7 @@ def pool_policy_parts(parts: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> D
         F.sum("n").alias("lines"),
         F.sum("s").alias("lead_sum"),
         (F.sum("m2") + F.sum(F.try_divide(F.col("s") * F.col("s"), F.col("n")))).alias("lead_sq"),
+        *more,
     )
     n = F.col("lines").cast("double")
     m2 = F.greatest(F.col("lead_sq") - F.try_divide(F.col("lead_sum") * F.col("lead_sum"), n), F.lit(0.0))
@@ -129,6 +140,7 @@ def pool_policy_parts(parts: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> D
         "lines",
         F.try_divide(F.col("lead_sum"), n).alias("avg_lead_time"),
         F.when(n > 1, F.sqrt(m2 / (n - 1))).otherwise(F.lit(0.0)).alias("std_lead_time"),
+        *[c for c in pooled.columns if c not in (*keys, *_POOLED)],
     )
 
 

@@ -65,40 +65,41 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.backtest(top_series(spark, base_dir, n=5))
 
 
-def _lined_up(spark: SparkSession, base_dir: str) -> DataFrame:
+def published_against_actuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published forecast next to actual daily demand, with each category's last day of demand."""
     snapshot = load_forecast(read_table(spark, base_dir, "forecast_snapshot"))
     return ops.forecast_vs_actuals(snapshot, _daily(spark, base_dir))
 
 
 def forecast_vs_actuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """The published forecast next to actual daily demand, future rows marked."""
-    return _lined_up(spark, base_dir).drop("cutoff")
+    return published_against_actuals(spark, base_dir).drop("cutoff")
 
 
 def forecast_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean forecast and upper bound over the next 30 and all future days."""
-    return ops.forecast_summary(_lined_up(spark, base_dir))
+    return ops.forecast_summary(published_against_actuals(spark, base_dir))
 
 
 def peak_risk_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """The future day with the highest upper bound per category."""
-    return ops.peak_risk_day(_lined_up(spark, base_dir))
+    return ops.peak_risk_day(published_against_actuals(spark, base_dir))
 
 
 def procurement_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units to procure over the next 30 and 90 days per category."""
-    return ops.procurement_plan(_lined_up(spark, base_dir))
+    return ops.procurement_plan(published_against_actuals(spark, base_dir))
 
 
 def forecast_policy_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The published forecast's upper bound over one lead time against the latest published reorder point."""
     policy = load_published_policy(read_table(spark, base_dir, "policy_snapshot"))
-    return ops.forecast_policy_gap(_lined_up(spark, base_dir), policy)
+    return ops.forecast_policy_gap(published_against_actuals(spark, base_dir), policy)
 
 
 def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error, bias and coverage of the published forecast on days with actuals."""
-    return ops.forecast_accuracy(_lined_up(spark, base_dir))
+    return ops.forecast_accuracy(published_against_actuals(spark, base_dir))
 
 
 # Series profile per category in DuckDB SQL.

@@ -103,7 +103,7 @@ def policy_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.policy_drift(inventory_policy(spark, base_dir), published)
 
 
-_VALID = "order_status IS NOT NULL AND order_status NOT IN ('CANCELED', 'SUSPECTED_FRAUD')"
+VALID_STATUS_SQL = "order_status IS NOT NULL AND order_status NOT IN ('CANCELED', 'SUSPECTED_FRAUD')"
 
 
 def _policy_sql(keys: list[str]) -> str:
@@ -114,7 +114,7 @@ def _policy_sql(keys: list[str]) -> str:
         f"""
 , pin AS (
   SELECT {k}, order_date, order_item_quantity, days_for_shipping_real FROM clean
-  WHERE {_VALID} AND category_name IS NOT NULL AND order_item_quantity IS NOT NULL
+  WHERE {VALID_STATUS_SQL} AND category_name IS NOT NULL AND order_item_quantity IS NOT NULL
     AND days_for_shipping_real IS NOT NULL AND order_date_dateorders IS NOT NULL
 ), daily AS (
   SELECT {k}, order_date, sum(order_item_quantity) AS units FROM pin
@@ -141,7 +141,7 @@ FROM s"""
 POLICY_INPUT_SQL = with_clean(
     f"""
 SELECT category_name, order_date, order_item_quantity, days_for_shipping_real FROM clean
-WHERE {_VALID} AND category_name IS NOT NULL AND order_item_quantity IS NOT NULL
+WHERE {VALID_STATUS_SQL} AND category_name IS NOT NULL AND order_item_quantity IS NOT NULL
   AND days_for_shipping_real IS NOT NULL AND order_date_dateorders IS NOT NULL"""
 )
 
