@@ -15,6 +15,9 @@ The model follows Taylor and Letham, "Forecasting at Scale" (2018)::
   arrive as a Poisson process with the historical changepoint rate and the
   mean absolute historical slope change as Laplace scale.  At distance ``h``
   past the history (in scaled time) that variance is ``2 * S * b^2 * h^3 / 3``.
+  How many such deviations a bound lies from the forecast is not taken from
+  the normal distribution but from the errors of refits on days they had not
+  seen (conformal prediction), since demand is neither normal nor steady.
 
 This module only imports NumPy, pandas and the standard library so that it can
 be shipped to Python workers by value; Spark groups the series and calls
@@ -58,15 +61,14 @@ def fit_forecast(
     yearly_order: int = 10,
     yearly_min_span: int = 365,
     seasonality_prior: float = 10.0,
-    interval_width: float = 0.95,
     iterations: int = 30,
 ) -> dict[str, np.ndarray]:
     """Fit one series and predict its observed and future days.
 
     ``days`` and ``future_days`` are integer days since 1970-01-01; ``days`` are
     sorted and distinct.  Returns arrays over ``concat(days, future_days)``:
-    ``yhat``, ``yhat_lower``, ``yhat_upper``, ``trend``, ``weekly``, ``yearly``
-    and a scalar flag ``yearly_fitted``.
+    ``yhat``, ``deviation``, ``trend``, ``weekly``, ``yearly`` and a scalar flag
+    ``yearly_fitted``.
     """
     days = np.asarray(days, dtype=np.int64)
     y = np.asarray(y, dtype=float)
@@ -136,15 +138,12 @@ def fit_forecast(
     b = float(np.mean(np.abs(deltas))) if n_cp else 0.0
     h = np.maximum(t_all - 1.0, 0.0)
     trend_var = 2.0 * rate * b * b * h**3 / 3.0
-    z = NormalDist().inv_cdf(0.5 + interval_width / 2.0)
-    half = z * np.sqrt(sigma2 + trend_var)
 
     trend_s, weekly_s, yearly_s = trend * scale, weekly * scale, yearly * scale
     yhat = trend_s + weekly_s + yearly_s
     return {
         "yhat": yhat,
-        "yhat_lower": yhat - half * scale,
-        "yhat_upper": yhat + half * scale,
+        "deviation": np.sqrt(sigma2 + trend_var) * scale,
         "trend": trend_s,
         "weekly": weekly_s,
         "yearly": yearly_s,
@@ -152,6 +151,40 @@ def fit_forecast(
     }
 
 
+def bound_width(
+    days: np.ndarray,
+    y: np.ndarray,
+    *,
+    interval_width: float,
+    refits: int,
+    refit_window: int,
+    min_days: int,
+    **options,
+) -> float:
+    """Deviations between forecast and bound that hold ``interval_width`` of the days.
+
+    The series is refitted at up to ``refits`` earlier cutoffs, ``refit_window``
+    days apart, and each refit is scored on the days of the window after it.
+    With ``n`` errors in deviations, the bound is the smallest of rank
+    ``(n + 1) * interval_width`` or more.  Series with too little history for
+    that are given the normal distribution's bound.
+    """
+    errors = []
+    for step in range(1, refits + 1):
+        cutoff = days[-1] - step * refit_window
+        known, after = days <= cutoff, (days > cutoff) & (days <= cutoff + refit_window)
+        if known.sum() < min_days:
+            break
+        fit = fit_forecast(days[known], y[known], days[after], **options)
+        start = int(known.sum())
+        errors.append(np.abs(y[after] - fit["yhat"][start:]) / fit["deviation"][start:])
+    errors = np.sort(np.concatenate(errors)) if errors else np.empty(0)
+    rank = math.ceil((len(errors) + 1) * interval_width)
+    if rank > len(errors):
+        return NormalDist().inv_cdf(0.5 + interval_width / 2.0)
+    return float(errors[rank - 1])
+
+
 def forecast_frame(
     pdf: pd.DataFrame,
     keys: list[str],
@@ -177,14 +210,18 @@ def forecast_frame(
     if cutoff_column is not None:
         last = int((np.datetime64(pd.Timestamp(pdf[cutoff_column].iloc[0]).date(), "D") - EPOCH).astype(np.int64))
     future = last + np.arange(1, horizon + 1, dtype=np.int64)
-    fit = fit_forecast(days, pdf["y"].to_numpy(dtype=float), future, **options)
+    y = pdf["y"].to_numpy(dtype=float)
+    bounds = {name: options[name] for name in ("interval_width", "refits", "refit_window")}
+    model = {name: value for name, value in options.items() if name not in bounds}
+    fit = fit_forecast(days, y, future, **model)
+    half = fit["deviation"] * bound_width(days, y, min_days=min_days, **bounds, **model)
     all_days = np.concatenate([days, future])
     out = pd.DataFrame(
         {
             "ds": (EPOCH + all_days.astype("timedelta64[D]")).astype("datetime64[ns]"),
             "yhat": fit["yhat"],
-            "yhat_lower": fit["yhat_lower"],
-            "yhat_upper": fit["yhat_upper"],
+            "yhat_lower": fit["yhat"] - half,
+            "yhat_upper": fit["yhat"] + half,
             "trend": fit["trend"],
             "weekly": fit["weekly"],
             "yearly": fit["yearly"],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockpulse import schema
 from stockpulse.functions.rounding import safe_divide
+from stockpulse.session import checkpoint_root
 
 DEFAULT_KEYS = ("category_name",)
 
@@ -203,8 +204,10 @@ def top_category_daily(
     The top list counts every status while the series count valid lines only,
     so one aggregate per (category, day) carries both sums: the top ``n`` come
     from the all-status sums, and the series from the valid-status sums of the
-    dated days.  The top list (``n`` rows) is broadcast to a semi-join.
+    dated days.  That table is checkpointed, since both read it.  The top list
+    (``n`` rows) is broadcast to a semi-join.
     """
+    checkpoint_root(lines.sparkSession)
     qty = F.col("order_item_quantity")
     per_day = (
         lines.where(F.col("category_name").isNotNull())
@@ -213,6 +216,7 @@ def top_category_daily(
             F.sum(qty).alias("all_units"),
             F.sum(F.when(valid_status("order_status", excluded), qty)).alias("y"),
         )
+        .checkpoint(eager=True)
     )
     totals = per_day.groupBy("category_name").agg(F.sum("all_units").alias("total_quantity")).where(
         F.col("total_quantity").isNotNull()

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(trend_model)
 DEFAULT_KEYS = ("category_name",)
 
 # Model settings: changepoint flexibility, weekly and yearly seasonality, no
-# daily term, 95% interval.
+# daily term, 95% interval measured on refits at earlier cutoffs.
 MODEL_OPTIONS = {
     "changepoint_prior": 0.1,
     "n_changepoints": 25,
@@ -36,6 +36,8 @@ MODEL_OPTIONS = {
     "yearly_min_span": schema.MIN_YEARLY_SPAN_DAYS,
     "seasonality_prior": 10.0,
     "interval_width": 0.95,
+    "refits": 3,
+    "refit_window": 90,
 }
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse import schema
+from stockpulse.operators.policy import inventory_policy
 
 KEY = "order_item_id"
 
@@ -56,3 +57,27 @@ def merge_delivery(table: DataFrame, delivery: DataFrame, key: str = KEY) -> Dat
     Merging the same delivery again gives the same rows.
     """
     return latest_versions(table.select(*VERSION_COLUMNS).unionByName(versions_from_export(delivery)), key)
+
+
+def delivery_effect(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Reorder points per category before and after a delivery, and how many lines it delivered.
+
+    ``before`` and ``after`` hold one version per line.  A category without a
+    policy on one side has NULL there and no change.
+    """
+    was, now = (
+        inventory_policy(lines).select("category_name", F.col("rop").alias(name))
+        for lines, name in ((before, "rop_before"), (after, "rop_after"))
+    )
+    delivered = after.where("origin = 'export'").groupBy("category_name").agg(F.count("*").alias("delivered"))
+    return (
+        was.join(now, "category_name", "full_outer")
+        .join(delivered, "category_name", "left")
+        .select(
+            "category_name",
+            "rop_before",
+            "rop_after",
+            F.round(F.col("rop_after") - F.col("rop_before"), 1).alias("rop_change"),
+            F.coalesce("delivered", F.lit(0)).cast("long").alias("delivered_lines"),
+        )
+    )

@@ -106,14 +106,14 @@ def policy_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 VALID_STATUS_SQL = "order_status IS NOT NULL AND order_status NOT IN ('CANCELED', 'SUSPECTED_FRAUD')"
 
 
-def _policy_sql(keys: list[str]) -> str:
+def policy_sql(keys: list[str], table: str) -> str:
+    """The reorder policy per ``keys`` of the clean lines in ``table``, in DuckDB SQL (two scans and a join)."""
     k = ", ".join(keys)
     on = " AND ".join(f"d.{c} IS NOT DISTINCT FROM l.{c}" for c in keys)
     dk = ", ".join(f"d.{c}" for c in keys)
-    return with_clean(
-        f"""
-, pin AS (
-  SELECT {k}, order_date, order_item_quantity, days_for_shipping_real FROM clean
+    return f"""
+WITH pin AS (
+  SELECT {k}, order_date, order_item_quantity, days_for_shipping_real FROM {table}
   WHERE {VALID_STATUS_SQL} AND category_name IS NOT NULL AND order_item_quantity IS NOT NULL
     AND days_for_shipping_real IS NOT NULL AND order_date_dateorders IS NOT NULL
 ), daily AS (
@@ -134,7 +134,10 @@ SELECT {k}, avg_d AS avg_daily_demand, std_d AS std_daily_demand, avg_l AS avg_l
        std_l AS std_lead_time, CAST(ss AS DOUBLE) AS safety_stock, CAST(cs AS DOUBLE) AS cycle_stock,
        CAST(round_even((ss + cs) * 10, 0) / 10 AS DOUBLE) AS rop
 FROM s"""
-    )
+
+
+def _feed_policy_sql(keys: list[str]) -> str:
+    return with_clean(f"SELECT * FROM ({policy_sql(keys, 'clean')})")
 
 
 # Policy-input lines in DuckDB SQL.
@@ -164,13 +167,13 @@ SELECT category_name, count(*) AS lines, avg(days_for_shipping_real) AS avg_lead
 FROM pin GROUP BY ALL"""
 
 # The reorder policy per category in DuckDB SQL (two scans and a join).
-INVENTORY_POLICY_SQL = _policy_sql(["category_name"])
+INVENTORY_POLICY_SQL = _feed_policy_sql(["category_name"])
 
 # The reorder policy per (category, product) in DuckDB SQL.
-PRODUCT_POLICY_SQL = _policy_sql(["category_name", "product_card_id"])
+PRODUCT_POLICY_SQL = _feed_policy_sql(["category_name", "product_card_id"])
 
 # The reorder policy per (market, category) in DuckDB SQL.
-MARKET_POLICY_SQL = _policy_sql(["market", "category_name"])
+MARKET_POLICY_SQL = _feed_policy_sql(["market", "category_name"])
 
 # The ten highest reorder points in DuckDB SQL.
 TOP_REORDER_POINTS_SQL = f"""

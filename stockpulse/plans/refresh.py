@@ -12,9 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +22,14 @@ from stockpulse import schema
 from stockpulse.operators import demand, forecast, insights
 from stockpulse.operators import policy as policy_ops
 from stockpulse.operators import policy_views
-from stockpulse.plans.cleaned import order_lines_clean
-from stockpulse.plans.load import ingest_order_lines
-from stockpulse.plans.policy import INVENTORY_POLICY_SQL
+from stockpulse.operators.cleaning import clean_order_export
+from stockpulse.operators.upsert import delivery_effect
+from stockpulse.plans.cleaned import CLEAN_LINES_SQL, order_lines_clean
+from stockpulse.plans.load import ingest_order_lines, validate_feed
+from stockpulse.plans.policy import INVENTORY_POLICY_SQL, policy_sql
+from stockpulse.plans.upsert import ORDER_UPSERT_SQL, around_delivery, feed_table, read_merged, upsert_delivery
 from stockpulse.session import checkpoint_root, run_folder
-from stockpulse.sources import files
+from stockpulse.sources import files, store
 from stockpulse.sources.facts import read_fact_table
 from stockpulse.sources.tables import read_table
 from stockpulse.sources.versions import source_signature
@@ -152,19 +155,42 @@ def forecast_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(release.forecast_path)
 
 
-def _done(spark: SparkSession, marker: str) -> bool:
-    try:
-        spark.read.json(marker).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+class StagedRun:
+    """Stages of one run that leave a marker when they finish, so that a run that stopped resumes where it was.
 
+    ``progress`` is the folder of markers for one input.  A finished run is
+    followed by a new one, whose stages all run again.
+    """
 
-def _mark(spark: SparkSession, marker: str, stage: str) -> None:
-    stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-    spark.createDataFrame([(stage, stamp)], "stage string, finished_at string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(marker)
+    def __init__(self, spark: SparkSession, progress: str):
+        run = 0
+        while store.exists(spark, os.path.join(progress, str(run), "finished")):
+            run += 1
+        self.spark, self.folder = spark, os.path.join(progress, str(run))
+        self.stages: list[tuple[str, str, str]] = []
+
+    def stage(self, name: str, output: str, action: Callable[[], object]) -> None:
+        """Run ``action``, which writes ``output``, unless a run that stopped has done so."""
+        marker = os.path.join(self.folder, name)
+        done = store.exists(self.spark, marker)
+        if not done:
+            action()
+            store.write_text(self.spark, marker, dt.datetime.now(dt.timezone.utc).isoformat())
+        self.stages.append((name, "skipped" if done else "ran", output))
+
+    def publish(self, fact: DataFrame, work_dir: str) -> None:
+        """The stages that rebuild everything published from ``fact``: insight tables, policy and forecasts."""
+        insights = os.path.join(work_dir, "insights")
+        self.stage("insights", insights, lambda: publish_kpis(self.spark, fact, insights))
+        policy = os.path.join(work_dir, "published", "policy_csv")
+        self.stage("policy", policy, lambda: publish_policy(self.spark, fact, policy))
+        forecasts = os.path.join(work_dir, "published", "forecast")
+        self.stage("forecast", forecasts, lambda: publish_forecasts(self.spark, fact, forecasts))
+
+    def finish(self) -> DataFrame:
+        """End the run; one row per stage: its name, whether it ran or was skipped, and its output path."""
+        store.write_text(self.spark, os.path.join(self.folder, "finished"), "")
+        return self.spark.createDataFrame(self.stages, "stage string, status string, output string")
 
 
 def run_nightly(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame:
@@ -177,30 +203,37 @@ def run_nightly(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame
     output path.
     """
     fact_path = os.path.join(work_dir, "fact", "order_lines")
-    stages = []
-    progress, run = os.path.join(work_dir, "_progress", source_signature(spark, raw)), 0
-    while _done(spark, os.path.join(progress, str(run), "finished")):
-        run += 1
-
-    def stage(name: str, out: str, action) -> None:
-        marker = os.path.join(progress, str(run), name)
-        if _done(spark, marker):
-            stages.append((name, "skipped", out))
-            return
-        action()
-        _mark(spark, marker, name)
-        stages.append((name, "ran", out))
-
-    stage("ingest", fact_path, lambda: ingest_order_lines(spark, raw, fact_path))
-    fact = read_fact_table(spark, fact_path)
-    insights = os.path.join(work_dir, "insights")
-    stage("insights", insights, lambda: publish_kpis(spark, fact, insights))
-    policy_path = os.path.join(work_dir, "published", "policy_csv")
-    stage("policy", policy_path, lambda: publish_policy(spark, fact, policy_path))
-    forecast_dir = os.path.join(work_dir, "published", "forecast")
-    stage("forecast", forecast_dir, lambda: publish_forecasts(spark, fact, forecast_dir))
-    _mark(spark, os.path.join(progress, str(run), "finished"), "finished")
-    return spark.createDataFrame(stages, "stage string, status string, output string")
+    run = StagedRun(spark, os.path.join(work_dir, "_progress", source_signature(spark, raw)))
+    run.stage("ingest", fact_path, lambda: ingest_order_lines(spark, raw, fact_path))
+    run.publish(read_fact_table(spark, fact_path), work_dir)
+    return run.finish()
+
+
+def run_delivery(spark: SparkSession, raw: DataFrame, table: str, work_dir: str) -> DataFrame:
+    """Merge a later delivery into the merged ``table``, then rebuild everything published from it.
+
+    A delivery that fails the checks changes nothing and stops the run.  The
+    stages resume as those of the nightly run; the same delivery coming again
+    leaves the same tables.
+    """
+    delivery = source_signature(spark, raw)
+    run = StagedRun(spark, os.path.join(work_dir, "_progress", delivery))
+
+    def merge() -> None:
+        validate_feed(raw)
+        upsert_delivery(spark, table, clean_order_export(raw), delivery)
+
+    run.stage("merge", table, merge)
+    run.publish(read_merged(spark, table), work_dir)
+    return run.finish()
+
+
+def delivery_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take the later delivery of ``base_dir`` into everything published; returns how the reorder points moved."""
+    table = feed_table(spark, base_dir)
+    raw = read_table(spark, base_dir, "order_export")
+    run_delivery(spark, raw, table, table)
+    return delivery_effect(*around_delivery(spark, table, source_signature(spark, raw)))
 
 
 def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,3 +255,14 @@ FROM p"""
 
 # The policy rows published by the policy refresh, in DuckDB SQL.
 POLICY_REFRESH_SQL = INVENTORY_POLICY_SQL
+
+# Reorder points before and after the later delivery, in DuckDB SQL.
+DELIVERY_REFRESH_SQL = f"""
+WITH merged AS ({ORDER_UPSERT_SQL}),
+feed AS (SELECT DISTINCT ON (order_item_id) * FROM ({CLEAN_LINES_SQL})),
+b AS ({policy_sql(["category_name"], "feed")}),
+a AS ({policy_sql(["category_name"], "merged")}),
+n AS (SELECT category_name, count(*) AS delivered FROM merged WHERE origin = 'export' GROUP BY ALL)
+SELECT category_name, b.rop AS rop_before, a.rop AS rop_after, CAST(round(a.rop - b.rop, 1) AS DOUBLE) AS rop_change,
+       coalesce(delivered, 0) AS delivered_lines
+FROM b FULL JOIN a USING (category_name) LEFT JOIN n USING (category_name)"""

@@ -1,44 +1,51 @@
 """Finding the current version of a table that is replaced as a whole.
 
-A new version is written to a folder of its own and then recorded in a small
-log.  Readers look the newest finished version up, so they always find a whole
+A new version is written to a folder of its own and then recorded as a small
+file in a log.  Readers look the newest record up, so they always find a whole
 table, also while a new one is being written or after a write that stopped.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import os
 import time
+from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOG = "path string, recorded bigint"
+from stockpulse.sources import store
 
 
-def record_version(spark: SparkSession, log: str, path: str) -> None:
-    """Make ``path`` the current version in the folder ``log``."""
-    spark.createDataFrame([(path, time.time_ns())], _LOG).coalesce(1).write.mode("append").json(log)
+def record_version(spark: SparkSession, log: str, path: str, **details) -> None:
+    """Make ``path`` the current version in the folder ``log``; ``details`` are kept with it."""
+    store.write_text(spark, os.path.join(log, f"{time.time_ns():020d}.json"), json.dumps({"path": path, **details}))
+
+
+def recorded_versions(spark: SparkSession, log: str) -> Iterator[dict]:
+    """The versions recorded in the folder ``log``, the newest first."""
+    for name in reversed(store.names(spark, log, ".json")):
+        yield json.loads(store.read_text(spark, os.path.join(log, name)))
 
 
 def current_version(spark: SparkSession, log: str) -> str | None:
-    """The newest version recorded in the folder ``log``, or None."""
-    try:
-        row = spark.read.schema(_LOG).json(log).agg(F.max_by("path", "recorded")).first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return row[0]
+    """Path of the newest version recorded in the folder ``log``, or None."""
+    newest = next(recorded_versions(spark, log), None)
+    return newest and newest["path"]
 
 
 def source_signature(spark: SparkSession, source: str | DataFrame) -> str:
     """A short text that changes when a file of the source is added, removed or replaced.
 
-    Names, sizes and times come from the store's own listing.  A table that
-    was not read from files is known by its rows.
+    For a path, the store's own listing says so, without a Spark job.  For a
+    table, Spark lists its files; one that was not read from files is known by
+    its rows.
     """
-    paths = [source] if isinstance(source, str) else source.inputFiles()
+    if isinstance(source, str):
+        return hashlib.sha256(store.listing(spark, source).encode()).hexdigest()[:32]
+    paths = source.inputFiles()
     if paths:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         marks = files.select(F.xxhash64("path", "length", "modificationTime").alias("mark"))

@@ -7,7 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.functions import trend_model
+from stockpulse.operators import demand
 from stockpulse.operators import forecast as ops
+from stockpulse.plans.cleaned import order_lines_clean
 
 WEEKLY = np.array([3.0, 1.0, 0.0, -1.0, -2.0, 4.0, -5.0])  # Monday .. Sunday
 
@@ -128,3 +131,23 @@ def test_components_equal_forecast_terms(spark, fitted):
         assert abs(g[g.wd == r.period].weekly.iloc[0] - r.value) < 1e-9
     assert set(comps.component) == {"weekly", "yearly"}
     assert comps[comps.component == "yearly"].period.between(1, 366).all()
+
+
+def test_bounds_hold_as_many_unseen_days_as_they_promise(spark, sf01):
+    scores = ops.backtest(demand.daily_demand(order_lines_clean(spark, sf01))).where("coverage_pct IS NOT NULL")
+    total = scores.agg(F.sum("days").alias("days"), (F.sum(F.col("coverage_pct") * F.col("days"))).alias("inside")).first()
+    assert total.days > 3_000 and 93 <= total.inside / total.days <= 97
+
+
+def test_bound_width_is_a_rank_of_unseen_errors():
+    options = {k: v for k, v in ops.MODEL_OPTIONS.items() if k not in ("refits", "refit_window")}
+    days, noise = np.arange(700), np.random.default_rng(4).standard_t(2, 700)
+    wide = trend_model.bound_width(days, 50 + noise, refits=3, refit_window=90, min_days=60, **options)
+    assert wide != pytest.approx(1.96, abs=0.01)
+    short = trend_model.bound_width(days[:100], 50 + noise[:100], refits=3, refit_window=90, min_days=60, **options)
+    assert short == pytest.approx(1.96, abs=0.001)
+
+
+def test_top_series_read_the_lines_once(spark, sf0001):
+    series = demand.top_category_daily(order_lines_clean(spark, sf0001), n=5)
+    assert "FileScan" not in series._jdf.queryExecution().executedPlan().toString()

@@ -1,9 +1,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from stockpulse import schema
 from stockpulse.operators import upsert as ops
+from stockpulse.operators.cleaning import clean_order_export
 from stockpulse.plans import upsert as plans
+from stockpulse.sources import layers
 from tests.oracle import assert_same_rows
 
 
@@ -46,3 +50,65 @@ def test_export_wins_on_equal_times_and_latest_wins(spark):
     ])
     got = {r.order_item_id: (r.order_status, r.origin) for r in ops.latest_versions(versions).collect()}
     assert got == {10: ("COMPLETE", "export"), 11: ("PENDING", "lines")}
+
+
+def _delivery(spark, rows):
+    """A made-up delivery of (line id, status, day of extraction)."""
+    raw = [(item, 1, "1/1/2016 8:00", "A", "1", status, "2", dt.datetime(2030, 1, day)) for item, status, day in rows]
+    columns = ("order_item_id bigint, order_id bigint, order_date_dateorders string, category_name string, "
+               "order_item_quantity string, order_status string, days_for_shipping_real string, extracted_at timestamp_ntz")
+    given = spark.createDataFrame(raw, columns)
+    missing = [c for c in schema.EXPORT_COLUMNS if c not in (*given.columns, "order_date")]
+    return given.select("*", *(F.lit(None).cast("string").alias(c) for c in missing))
+
+
+def _clean(spark, rows):
+    return clean_order_export(_delivery(spark, rows))
+
+
+def _feed(spark, count):
+    """Made-up lines of a feed."""
+    clean = _clean(spark, [(item, "PENDING", 1) for item in range(count)])
+    return clean.withColumn("ingested_at", F.lit(dt.datetime(2029, 1, 1)).cast("timestamp_ntz"))
+
+
+def _statuses(rows):
+    return {r.order_item_id: r.order_status for r in rows.collect()}
+
+
+def test_small_deliveries_write_their_own_size_until_they_are_folded_in(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(layers, "MOST_LAYERS", 2)
+    table = f"{scratch_dir}/merged"
+    plans.create_versioned_table(spark, _feed(spark, 100), table)
+    want = dict.fromkeys(range(100), "PENDING")
+    for night in range(2, 8):
+        items = [night, night + 1, 200 + night]
+        merged = plans.upsert_delivery(spark, table, _clean(spark, [(i, f"S{night}", night) for i in items]))
+        want |= dict.fromkeys(items, f"S{night}")
+        assert _statuses(merged) == want and merged.count() == len(want)
+        version = next(layers.versions(spark, table))
+        assert len(version["layers"]) <= layers.MOST_LAYERS
+        if version["layers"]:
+            assert spark.read.parquet(version["layers"][-1]).count() == 3
+    bases = {version["path"] for version in layers.versions(spark, table)}
+    assert len(bases) == 3
+
+
+def test_a_write_that_stops_halfway_leaves_the_old_table(spark, scratch_dir, monkeypatch):
+    table = f"{scratch_dir}/merged"
+    plans.create_versioned_table(spark, _feed(spark, 10), table)
+    delivery = _clean(spark, [(3, "COMPLETE", 2), (99, "COMPLETE", 2)])
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(layers, "record_version", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            plans.upsert_delivery(spark, table, delivery)
+    assert _statuses(plans.read_merged(spark, table)) == dict.fromkeys(range(10), "PENDING")
+    want = dict.fromkeys(range(10), "PENDING") | {3: "COMPLETE", 99: "COMPLETE"}
+    assert _statuses(plans.upsert_delivery(spark, table, delivery)) == want
+    count = len(list(layers.versions(spark, table)))
+    assert _statuses(plans.upsert_delivery(spark, table, delivery)) == want
+    assert len(list(layers.versions(spark, table))) == count
