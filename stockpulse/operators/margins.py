@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.rounding import safe_divide
+from stockpulse.operators.ranking import exact_median
+from stockpulse.session import checkpoint_root
 
 
 def category_totals(lines: DataFrame, key: str = "category_name") -> DataFrame:
@@ -41,20 +43,17 @@ def quadrants_from_totals(category_sums: DataFrame, key: str = "category_name")
     """Quadrants from ``category_totals`` rows.
 
     The cutoffs are the medians over categories of total sales and of margin,
-    NULLs ignored.  They are window aggregates over the per-category table
-    (one row per category, so one small partition), which reuses that table
-    instead of aggregating the lines again for each cutoff.  High means
-    strictly above the cutoff.
+    NULLs ignored.  They are counted out over the checkpointed table of totals,
+    so the key may also be the product.  High means strictly above the cutoff.
     """
+    checkpoint_root(category_sums.sparkSession)
     totals = category_sums.select(
         key,
         "total_sales",
         safe_divide(F.col("margin_profit"), F.col("margin_sales")).alias("margin"),
         "avg_profit",
-    )
-    everything = Window.partitionBy()
-    sales_cut = F.median("total_sales").over(everything)
-    margin_cut = F.median("margin").over(everything)
+    ).checkpoint(eager=True)
+    sales_cut, margin_cut = (F.lit(exact_median(totals, c)).cast("double") for c in ("total_sales", "margin"))
     high_sales = F.coalesce(F.col("total_sales") > sales_cut, F.lit(False))
     high_margin = F.coalesce(F.col("margin") > margin_cut, F.lit(False))
     quadrant = (

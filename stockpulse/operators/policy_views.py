@@ -1,9 +1,8 @@
 """Views over a computed policy: top reorder points, risk flags, search,
 headline figures and drift against a published policy.
 
-A policy has one row per key, so these operators work on a small table; they
-still stay lazy and distributed so that a product-level policy with millions
-of rows needs no driver-side step.
+A policy has one row per key: some fifty categories, or millions of products.
+No operator gathers a whole policy in one task.
 """
 
 from __future__ import annotations
@@ -16,18 +15,18 @@ from pyspark.sql import functions as F
 from stockpulse import schema
 from stockpulse.functions.rounding import safe_divide
 from stockpulse.operators.demand import DEFAULT_KEYS
+from stockpulse.operators.ranking import ranked
 
 
-def _ranked(df: DataFrame, order: list[Column], n: int | None = None) -> DataFrame:
-    """Rows in ``order`` numbered 1..k; with ``n``, only the first n (a top-k)."""
-    base = df.orderBy(*order).limit(n) if n is not None else df
-    return base.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+def _top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order``, numbered from 1."""
+    return df.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_reorder_points(policy: DataFrame, n: int = 10, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """The ``n`` rows with the highest ROP (ties by key), split into cycle and safety stock."""
     order = [F.col("rop").desc()] + [F.col(k).asc_nulls_last() for k in keys]
-    return _ranked(policy, order, n).select("rank", *keys, "cycle_stock", "safety_stock", "rop")
+    return _top(policy, order, n).select("rank", *keys, "cycle_stock", "safety_stock", "rop")
 
 
 def stock_cover_days(policy: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
@@ -35,7 +34,7 @@ def stock_cover_days(policy: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> D
     demand = F.col("avg_daily_demand")
     covered = policy.select(*keys, "rop", "avg_daily_demand", F.when(demand > 0, F.col("rop") / demand).alias("cover_days"))
     order = [F.col("cover_days").asc_nulls_last(), *(F.col(k).asc_nulls_last() for k in keys)]
-    return _ranked(covered, order).withColumnRenamed("rank", "exposure_rank")
+    return ranked(covered, order).withColumnRenamed("rank", "exposure_rank")
 
 
 def high_risk(policy: DataFrame) -> Column:
@@ -77,7 +76,7 @@ def policy_search(
     tie = [F.col(k).asc_nulls_last() for k in keys]
     order = tie if sort_by == "category_name" else [F.col(sort_by).desc()] + tie
     matching = policy.where(category_matches(pattern))
-    return _ranked(matching, order).select("rank", *keys, *schema.POLICY_COLUMNS[1:])
+    return ranked(matching, order).select("rank", *keys, *schema.POLICY_COLUMNS[1:])
 
 
 def _check_pattern(spark, pattern: str) -> None:
