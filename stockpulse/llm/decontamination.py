@@ -40,9 +40,16 @@ PART_STEP = 50
 #: Characters of benchmark items that are searched in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
+#: Characters of texts that are searched at once, shared runs counted at once, and stretches aligned side by side.
+GROUP_CHARS = 1 << 18
+PORTION = 1 << 20
+SIDE_BY_SIDE = 256
 
 _FILTER_BITS = 22
 
+#: More edits than any item has, for places outside a band.
+_FAR = 1 << 14
+
 #: Where a word or a sign starts that does not continue a word.
 _START = re.compile(r"(?<!\w)(?=\S)")
 _WORD_CHAR = re.compile(r"\w")
@@ -76,6 +83,7 @@ class ItemIndex:
     lengths: np.ndarray
     edits: np.ndarray
     part_edits: np.ndarray  # allowed in a part of the item, or in all of a short one
+    least_runs: np.ndarray  # that a text shares with any such part
     hashes: np.ndarray  # distinct, ascending
     first: np.ndarray  # where each hash's occurrences start in item and offset; one more at the end
     item: np.ndarray
@@ -109,6 +117,7 @@ class ItemIndex:
             lengths,
             edits,
             part_edits,
+            np.minimum(lengths, PART_CHARS) + 1 - Q - part_edits * Q,
             hashes,
             np.append(first, len(every)),
             np.repeat(np.arange(len(grams)), sizes)[order],
@@ -118,51 +127,138 @@ class ItemIndex:
         )
 
 
-def candidate_bands(index: ItemIndex, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Items and first offsets of the bands of a text that share enough runs with the item, fullest first.
+def shared_runs(index: ItemIndex, texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, place in it, item and offset in the item of every run that both hold, in portions of bounded size.
 
-    The third array has the fewest edits of the whole item that the shared runs of each band leave possible.
+    Items are left out for texts that hold too few of their runs anywhere.
     """
-    grams = gram_hashes(chars)
+    sizes = np.array([len(t) for t in texts])
+    starts = np.cumsum(sizes) - sizes
+    grams = gram_hashes(np.concatenate(texts))
     place = np.flatnonzero(index.may_hold[grams >> np.uint64(64 - _FILTER_BITS)])
     slot = np.minimum(np.searchsorted(index.hashes, grams[place]), len(index.hashes) - 1)
-    same = index.hashes[slot] == grams[place]
-    place, slot = place[same], slot[same]
-    times = index.first[slot + 1] - index.first[slot]
-    which = np.repeat(index.first[slot] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-    item = index.item[which]
-    width = index.edits[item] + 1
-    band = (np.repeat(place, times) - index.offset[which]) // width
-    # A band spans two widths and starts at every width, so each run counts for two bands.
-    bands = int(band.max(initial=0)) - int(band.min(initial=0)) + 3
-    low = int(band.min(initial=0)) - 1
-    keys, counts = np.unique(np.concatenate([item * bands + band - low, item * bands + band - 1 - low]), return_counts=True)
-    item, band = keys // bands, keys % bands + low
+    text = np.searchsorted(starts, place, "right") - 1
+    same = (index.hashes[slot] == grams[place]) & (place + Q <= (starts + sizes)[text])  # not across two texts
+    place, slot, text = place[same] - starts[text[same]], slot[same], text[same]
+
+    def runs(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The occurrences in items of each slot, and how many each has."""
+        times = index.first[slots + 1] - index.first[slots]
+        return np.repeat(index.first[slots] - (np.cumsum(times) - times), times) + np.arange(times.sum()), times
+
+    known = np.unique(text * len(index.hashes) + slot)
+    which, times = runs(known % len(index.hashes))
+    held = np.repeat(known // len(index.hashes), times) * len(index.ids) + index.item[which]
+    enough = np.bincount(held, minlength=len(texts) * len(index.ids)).reshape(len(texts), -1) >= index.least_runs
+    likely = enough.any(axis=1)[text]
+    place, slot, text = place[likely], slot[likely], text[likely]
+    if not len(slot):
+        return
+    ends = np.cumsum(index.first[slot + 1] - index.first[slot])
+    cuts = np.searchsorted(ends, np.arange(0, ends[-1], PORTION), "right")
+    for start, end in zip(cuts, [*cuts[1:], len(ends)], strict=True):
+        which, times = runs(slot[start:end])
+        of = np.repeat(text[start:end], times)
+        kept = enough[of, index.item[which]]
+        yield of[kept], np.repeat(place[start:end], times)[kept], index.item[which[kept]], index.offset[which[kept]]
+
+
+def candidate_bands(index: ItemIndex, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Texts, items and first offsets of the bands that share enough runs with the item, fullest first.
+
+    A run of the item counts once for a band, however often the band holds it.
+    The fourth array has the fewest edits of the whole item that the shared
+    runs of each band leave possible.
+    """
+    longest = int(index.lengths.max())
+    bands = max(map(len, texts)) + longest + 3  # more than there are, also before the text starts
+    found, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for text, place, item, offset in shared_runs(index, texts):
+        # A band spans two widths and starts at every width, so each run counts for two bands.
+        band = (place - offset) // (index.edits[item] + 1) + longest + 1
+        first = ((text * len(index.ids) + item) * bands + band) * longest + offset
+        runs = np.unique(np.concatenate([first, first - longest])) // longest
+        starts = np.flatnonzero(np.diff(runs, prepend=-1))
+        found.append(runs[starts])
+        counts.append(np.diff(starts, append=len(runs)))
+    keys, inverse = np.unique(np.concatenate(found), return_inverse=True)
+    counts = np.bincount(inverse, np.concatenate(counts), len(keys)).astype(np.int64)
+    both, band = keys // bands, keys % bands - longest - 1
+    text, item = both // len(index.ids), both % len(index.ids)
     fewest = np.maximum(0, -((counts - index.lengths[item] - 1 + Q) // Q))
-    part = np.minimum(index.lengths[item], PART_CHARS)
-    enough = np.flatnonzero((fewest <= index.edits[item]) | (counts >= part + 1 - Q - index.part_edits[item] * Q))
+    enough = np.flatnonzero((fewest <= index.edits[item]) | (counts >= index.least_runs[item]))
     enough = enough[np.argsort(-counts[enough], kind="stable")]
-    return item[enough], band[enough] * (index.edits[item[enough]] + 1), fewest[enough]
+    return text[enough], item[enough], band[enough] * (index.edits[item[enough]] + 1), fewest[enough]
+
+
+def in_groups(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Texts of about ``GROUP_CHARS`` characters together, or a single longer one."""
+    group, held = [], 0
+    for text in texts:
+        if group and held + len(text) > GROUP_CHARS:
+            yield group
+            group, held = [], 0
+        group.append(text)
+        held += len(text)
+    if group:
+        yield group
+
+
+@dataclass
+class Stretch:
+    """An item or a part of it, to be aligned with a text along offsets ``start`` to ``start + width - 1``."""
+
+    item: np.ndarray
+    chars: np.ndarray
+    start: int
+    width: int
+    budget: int
 
 
-def banded_edits(item: np.ndarray, chars: np.ndarray, start: int, width: int, budget: int) -> int:
-    """Fewest edits between the item and a stretch of the text along offsets ``start`` to ``start + width - 1``.
+def banded_edits(stretches: list[Stretch]) -> np.ndarray:
+    """Fewest edits between each item and a stretch of its text, or a number over the budget.
 
-    Stops early, with a number over ``budget``, once no alignment can stay within it.
+    All stretches of similar length are aligned side by side, a row of all
+    their tables at a time, and leave once they cannot stay within budget.
     """
-    padded = np.full(len(item) + width, 0xFFFFFFFF, np.uint32)
-    low, high = max(0, start), min(len(chars), start + len(padded))
-    if low < high:
-        padded[low - start : high - start] = chars[low:high]
-    steps = np.arange(width)
-    edits = np.zeros(width, np.int64)
-    for row, char in enumerate(item):
-        here = edits + (padded[row : row + width] != char)
-        np.minimum(here[:-1], edits[1:] + 1, out=here[:-1])
-        edits = np.minimum.accumulate(here - steps) + steps
-        if row % 16 == 15 and edits.min() > budget:
-            break
-    return int(edits.min())
+    found = np.zeros(len(stretches), np.int64)
+    order = sorted(range(len(stretches)), key=lambda i: len(stretches[i].item))
+    for start in range(0, len(order), SIDE_BY_SIDE):
+        group = order[start : start + SIDE_BY_SIDE]
+        found[group] = _edits_side_by_side([stretches[i] for i in group])
+    return found
+
+
+def _edits_side_by_side(group: list[Stretch]) -> np.ndarray:
+    length, width = max(len(s.item) for s in group), max(s.width for s in group)
+    items = np.zeros((length, len(group)), np.uint32)
+    texts = np.full((len(group), length + width), 0xFFFFFFFF, np.uint32)
+    for i, s in enumerate(group):
+        items[: len(s.item), i] = s.item
+        low, high = max(0, s.start), min(len(s.chars), s.start + len(s.item) + s.width)
+        if low < high:
+            texts[i, low - s.start : high - s.start] = s.chars[low:high]
+    steps = np.arange(width, dtype=np.int16)
+    lengths, budgets = np.array([len(s.item) for s in group]), np.array([s.budget for s in group])
+    outside = steps >= np.array([s.width for s in group])[:, None]
+    edits = np.where(outside, np.int16(_FAR), np.int16(0))
+    found, here = budgets + 1, np.arange(len(group))  # the stretches that are still aligned
+    for row in range(length):
+        now = edits + (texts[:, row : row + width] != items[row, here, None])
+        np.minimum(now[:, :-1], edits[:, 1:] + 1, out=now[:, :-1])
+        now = np.minimum.accumulate(now - steps, axis=1) + steps
+        now[outside] = _FAR
+        edits = now
+        ended = lengths[here] == row + 1
+        if row % 16 == 15 or ended.any():
+            best = edits.min(axis=1)
+            found[here[ended]] = best[ended]
+            stays = ~ended & (best <= budgets[here])
+            if not stays.any():
+                break
+            if not stays.all():
+                here, edits, texts, outside = here[stays], edits[stays], texts[stays], outside[stays]
+    return found
 
 
 def short_items_in(index: ItemIndex, text: str) -> Iterator[int]:
@@ -175,39 +271,57 @@ def short_items_in(index: ItemIndex, text: str) -> Iterator[int]:
                 yield from places
 
 
-def part_edits(item: np.ndarray, chars: np.ndarray, start: int, width: int, budget: int) -> int:
-    """Edits of the first part of a long item that the text holds within ``budget``, or a number over it."""
-    last = len(item) - PART_CHARS
-    for skip in [*range(0, last, PART_STEP), last]:
-        edits = banded_edits(item[skip : skip + PART_CHARS], chars, start + skip, width, budget)
-        if edits <= budget:
-            return edits
-    return budget + 1
+def items_in(index: ItemIndex, texts: list[str | None]) -> list[dict[int, int]]:
+    """For each text, the fewest edits for each item (by place in the index) that it holds.
 
+    If a text holds only parts of an item, the edits are those of one part.
+    """
+    found: list[dict[int, int]] = []
+    for group in in_groups(map(normalized, texts)):
+        held = [dict.fromkeys(short_items_in(index, _string(chars)), 0) if index.short else {} for chars in group]
+        if len(index.hashes):
+            bands = candidate_bands(index, group)
+            _align_whole(index, group, bands, held)
+            _align_parts(index, group, bands, held)
+        found += held
+    return found
 
-def items_in(index: ItemIndex, text: str | None) -> dict[int, int]:
-    """The fewest edits for each item (by place in the index) that the text holds.
 
-    If the text holds only parts of an item, the edits are those of one part.
-    """
-    chars, found = normalized(text), {}
-    if index.short:
-        found = dict.fromkeys(short_items_in(index, _string(chars)), 0)
-    if not len(index.hashes) or len(chars) < Q:
-        return found
-    partly: dict[int, int] = {}
-    for item, start, fewest in zip(*(x.tolist() for x in candidate_bands(index, chars)), strict=True):
-        budget = int(index.edits[item])
-        place = (index.chars[item], chars, start - budget, 4 * budget + 2)
-        if fewest < found.get(item, budget + 1):
-            edits = banded_edits(*place, budget)
-            if edits <= budget:
-                found[item] = min(edits, found.get(item, edits))
-        if item not in found and item not in partly and index.lengths[item] > PART_CHARS:
-            edits = part_edits(*place, int(index.part_edits[item]))
-            if edits <= index.part_edits[item]:
-                partly[item] = edits
-    return partly | found
+def _portions(bands: tuple[np.ndarray, ...]) -> Iterator[Iterator[tuple[int, ...]]]:
+    """The bands as rows, so many at a time that texts full of them need no more memory."""
+    for start in range(0, len(bands[0]), 64 * SIDE_BY_SIDE):
+        yield zip(*(column[start : start + 64 * SIDE_BY_SIDE].tolist() for column in bands), strict=True)
+
+
+def _align_whole(index: ItemIndex, group: list[np.ndarray], bands: tuple[np.ndarray, ...], held: list[dict[int, int]]) -> None:
+    """Add the items that the texts hold as a whole; bands that cannot lower an item's edits are skipped."""
+    for rows in _portions(bands):
+        places, stretches = [], []
+        for text, item, start, fewest in rows:
+            budget = int(index.edits[item])
+            if fewest < held[text].get(item, budget + 1):
+                places.append((text, item))
+                stretches.append(Stretch(index.chars[item], group[text], start - budget, 4 * budget + 2, budget))
+        for (text, item), stretch, edits in zip(places, stretches, banded_edits(stretches).tolist(), strict=True):
+            if edits <= stretch.budget:
+                held[text][item] = min(edits, held[text].get(item, edits))
+
+
+def _align_parts(index: ItemIndex, group: list[np.ndarray], bands: tuple[np.ndarray, ...], held: list[dict[int, int]]) -> None:
+    """Add the long items of which the texts hold a part only."""
+    for rows in _portions(bands):
+        places, stretches = [], []
+        for text, item, start, _ in rows:
+            last = int(index.lengths[item]) - PART_CHARS
+            if last > 0 and item not in held[text]:
+                edits, budget = int(index.edits[item]), int(index.part_edits[item])
+                for skip in [*range(0, last, PART_STEP), last]:
+                    part = index.chars[item][skip : skip + PART_CHARS]
+                    places.append((text, item))
+                    stretches.append(Stretch(part, group[text], start - edits + skip, 4 * edits + 2, budget))
+        for (text, item), stretch, edits in zip(places, stretches, banded_edits(stretches).tolist(), strict=True):
+            if edits <= stretch.budget:
+                held[text].setdefault(item, edits)
 
 
 def _blocks(benchmark: DataFrame, edit_rate: float) -> Iterator[ItemIndex]:
@@ -234,10 +348,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = ED
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = held.value
             for batch in in_pieces(batches):
+                found = items_in(index, batch.column("text").to_pylist())
                 rows = [
                     (doc_id, index.ids[item], edits)
-                    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)
-                    for item, edits in items_in(index, text).items()
+                    for doc_id, items in zip(batch.column("doc_id").to_pylist(), found, strict=True)
+                    for item, edits in items.items()
                 ]
                 columns = zip(*rows, strict=True) if rows else ([], [], [])
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "edits"])
@@ -259,7 +374,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = held.value
             for batch in in_pieces(batches):
-                yield batch.filter(pa.array([not items_in(index, text) for text in batch.column("text").to_pylist()]))
+                yield batch.filter(pa.array([not items for items in items_in(index, batch.column("text").to_pylist())]))
 
         return run
 

@@ -156,6 +156,49 @@ def test_leaks_within_the_edit_budget(spark, odd, empty):
     assert decontamination.benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_leaks_equal_a_plain_edit_distance_search(spark):
+    """Made-up texts of few letters around edited items, each searched with the whole table of edit distances."""
+    random = np.random.default_rng(11)
+
+    def letters(count: int) -> str:
+        return "".join(random.choice(list("abcdefgh "), count))
+
+    items = [" ".join(letters(size).split()) for size in (40, 64, 90, 120, 180)]
+    texts = []
+    for number in range(60):
+        chars = list(items[number % 5])
+        for place in random.choice(len(chars), number % 20, replace=False):
+            chars[place] = random.choice(["", "x", chars[place] + "y"])
+        texts.append(letters(80) + "".join(chars) + letters(50))
+
+    def fewest_edits(item: str, text: str) -> int:
+        row = [0] * (len(text) + 1)
+        for i, char in enumerate(item, 1):
+            before, row = row, [i]
+            for j, other in enumerate(text, 1):
+                row.append(min(before[j] + 1, row[j - 1] + 1, before[j - 1] + (char != other)))
+        return min(row)
+
+    want = set()
+    for doc, text in enumerate(texts):
+        for number, item in enumerate(items):
+            budget = max(0, min(int(len(item) * decontamination.EDIT_RATE), (len(item) - decontamination.Q) // decontamination.Q))
+            edits = fewest_edits(item, " ".join(text.split()))
+            if edits <= budget:
+                want.add((doc, number, edits))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert set(map(tuple, decontamination.benchmark_leaks(docs, benchmark).collect())) == want
+    assert 20 < len(want) < 60
+
+
+def test_long_runs_of_one_character_are_searched(spark):
+    item = "-" * 40 + " the rest of the question"
+    docs = spark.createDataFrame([(1, "-" * 200_000), (2, "-" * 50_000 + " the rest of the question")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, item + str(i)) for i in range(3)], "item_id bigint, text string")
+    assert {r.doc_id for r in decontamination.benchmark_leaks(docs, benchmark).collect()} == {2}
+
+
 def test_copies_are_one_training_excerpt(spark):
     rows = [(f"text number {n}", lang) for n in range(8) for lang in ("en", "de") for _ in range(20)]
     got = language.training_excerpts(spark.createDataFrame(rows, "text string, lang string"), excerpts=5).collect()
