@@ -15,16 +15,20 @@ that Spark can reach and survives lost executors.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stockpulse.llm.batches import in_pieces
 from stockpulse.session import run_folder
@@ -33,8 +37,8 @@ from stockpulse.sources.tables import read_table
 #: Tokens after which a block is closed; a longer document has a block of its own.
 BLOCK_TOKENS = 1 << 20
 
-#: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+#: Distinct words whose ids a worker remembers, and as many that it saw before those.
+KNOWN_WORDS = 350_000
 
 BLOCK_SCHEMA = (
     "shard int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -43,48 +47,106 @@ BLOCK_SCHEMA = (
 DOCUMENT_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids_crc32 bigint"
 
 # A single space between two words starts a new pre-token in the GPT-2 split pattern, so texts can be cut there.
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+_BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+
+_LETTERS = regex.compile(r"\p{L}*")
+
+# The GPT-2 split pattern, and the setting under which a tokenizer applies it to texts as they are.
+_PRE_TOKENS = regex.compile(
+    r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
+_SPLITS_AS_IS = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
+
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: printable Latin-1 as itself, the others as the letters from U+0100."""
+    kept = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in kept]
+    return {byte: chr(byte) for byte in kept} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
 class WordIds(dict):
-    """Little-endian 32-bit token ids of each word, encoded at first sight."""
+    """Little-endian 32-bit token ids of each word after a space, encoded at first sight.
 
-    def __init__(self, tokenizer_json: str, before: str):
-        from tokenizers import Tokenizer
+    New words go to the tokenizer's model pre-token by pre-token, which spares
+    the bookkeeping of a full call.  Texts with a control token, and all texts
+    if the tokenizer changes or splits them in another way, are encoded whole.
+    """
 
+    def __init__(self, tokenizer_json: str):
         super().__init__()
+        settings = json.loads(tokenizer_json)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
-        self.before = before
+        self.model = self.tokenizer.model
+        self.control = [token["content"] for token in settings["added_tokens"]]
+        split = settings["pre_tokenizer"] or {}
+        self.in_words = settings["normalizer"] is None and _SPLITS_AS_IS.items() <= split.items()
+        self.letters = byte_letters()
+        self.before: dict[str, bytes] = {}
+
+    def piece_ids(self, piece: str) -> bytes:
+        """The ids of one pre-token."""
+        if piece.isascii() and piece.isprintable():
+            piece = piece.replace(" ", self.letters[32])
+        else:
+            piece = piece.encode().decode("latin-1").translate(self.letters)
+        ids = [token.id for token in self.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a text without control tokens."""
+        return b"".join(map(self.piece_ids, _PRE_TOKENS.findall(text)))
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+        found = self.before.get(word)
+        if found is None:
+            end = _LETTERS.match(word).end()
+            if end == len(word):
+                found = self.piece_ids(" " + word)
+            elif end:  # what follows a letter and is none starts a new pre-token
+                found = self[word[:end]] + self.ids(word[end:])
+            else:
+                found = self.ids(" " + word)
         if len(word) <= 64:
             if len(self) >= KNOWN_WORDS:
+                self.before = dict(self)
                 self.clear()
             self[word] = found
         return found
 
-
-def encode_text(text: str, first: WordIds, later: WordIds) -> bytes:
-    """The ids of a whole text, as the tokenizer gives them for the text in one piece."""
-    head, *words = _BETWEEN_WORDS.split(text)
-    return first[head] + b"".join(map(later.__getitem__, words))
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text, as the tokenizer gives them for the text in one piece."""
+        if not self.in_words or any(token in text for token in self.control):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        head, *words = _BETWEEN_WORDS.split(text)
+        return self.ids(head) + b"".join(map(self.__getitem__, words))
+
+
+def by_frequency(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, the most frequent first, and the rank of each id given."""
+    if ids.max(initial=0) < len(ids) + (1 << 16):
+        counts = np.bincount(ids)
+        values = np.flatnonzero(counts)
+        order = np.argsort(-counts[values], kind="stable")
+        rank = np.zeros(len(counts), "<u4")
+        rank[values[order]] = np.arange(len(order), dtype="<u4")
+        return values[order], rank[ids]
+    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)  # few ids from a wide range
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(order), "<u4")
+    rank[order] = np.arange(len(order), dtype="<u4")
+    return values[order], rank[inverse]
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Token ids as (ids by rank, control bytes, data bytes)."""
-    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
-    rank[order] = np.arange(len(order), dtype="<u4")
-    ranks = rank[inverse]
+    values, ranks = by_frequency(ids)
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
     codes = np.concatenate([extra, np.zeros(-len(extra) % 4, np.uint8)]).reshape(-1, 4)
     control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
-    return values[order].astype("<u4").tobytes(), control.astype(np.uint8).tobytes(), data.tobytes()
+    return values.astype("<u4").tobytes(), control.astype(np.uint8).tobytes(), data.tobytes()
 
 
 # For each control byte: the bytes its four values take, and for each of the 16 output bytes its place in them or -1.
@@ -135,15 +197,16 @@ def write_token_files(
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = spark.sparkContext.broadcast(file.read())
+        # A worker holds on to the value of a broadcast, and with it to the words that earlier tasks have encoded.
+        tokenizer = spark.sparkContext.broadcast({"json": file.read()})
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_words, words = WordIds(tokenizer.value, ""), WordIds(tokenizer.value, " ")
+        words = tokenizer.value.get("words") or tokenizer.value.setdefault("words", WordIds(tokenizer.value["json"]))
         shard, written, held, doc_ids, parts = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in in_pieces(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = (encode_text(text, first_words, words) if text else b"") + end
+                ids = words.encode(text or "") + end
                 if parts and held + len(ids) // 4 > block_tokens:
                     yield _block(shard, written, doc_ids, parts)
                     written, held, doc_ids, parts = written + held, 0, [], []

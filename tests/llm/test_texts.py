@@ -62,6 +62,25 @@ def test_token_files_round_trip(spark, odd, empty):
     assert token_files.tokenized_documents(empty).count() == 0
 
 
+def test_texts_are_encoded_as_in_one_piece(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 3)
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        saved = file.read()
+    tokenizer, words = Tokenizer.from_str(saved), token_files.WordIds(saved)
+    letters = st.sampled_from(" \n\t\x1c\x85\xa0\u2003'’.,-½²1٣aBéßñ漢字🙂") | st.characters(exclude_categories=["Cs"])
+    pieces = st.sampled_from(["don't", " the", "<|endoftext|>", " a <|endoftext|> b", "  ", "é"]) | st.text(letters, max_size=9)
+
+    @given(st.lists(pieces, max_size=9).map("".join))
+    @settings(max_examples=400, deadline=None)
+    def check(text):
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+    check()
+    assert len(tokenizer.encode("a <|endoftext|> b", add_special_tokens=False).ids) == 4
+
+
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), min_size=1, max_size=200))
 @settings(max_examples=60, deadline=None)
 def test_packed_ids_come_back(ids):
