@@ -6,7 +6,7 @@ numbers and phone numbers.  They also serve as seeds: the words before them
 nearly all identifiers seen after it are known to be of that kind, and an
 identifier that no fixed pattern knows takes the kind of the trusted patterns
 it follows.  Newly known identifiers support further patterns, so the two
-score each other over a few rounds.
+score each other until nothing new is learned.
 
 Everything is built from Spark SQL functions.
 """
@@ -35,8 +35,7 @@ _MENTION = (
 _PATTERNS = (_EMAIL, _IP, _CARD, _PHONE, _MENTION)
 _MENTIONS = len(KINDS)
 
-#: Rounds of scoring; distinct identifiers a pattern needs; and the share of them that must be of its kind.
-ROUNDS = 3
+#: Distinct identifiers of one kind that a pattern needs, and the share of all its identifiers that they must be.
 LEAST_SUPPORT = 5
 LEAST_CONFIDENCE = 0.9
 
@@ -125,34 +124,45 @@ def could_be(kind: Column, match: Column) -> Column:
     )
 
 
-def learned_kinds(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def trusted_patterns(contexts: DataFrame) -> DataFrame:
+    """``pattern`` and the kind ``meant`` by patterns whose distinct identifiers are nearly all of that kind."""
+    votes = contexts.groupBy("pattern").agg(
+        F.count("*").alias("identifiers"), *[F.count_if(F.col("kind") == k).alias(KINDS[k]) for k in range(len(KINDS))]
+    )
+    most = F.greatest(*KINDS)
+    return votes.where((most >= LEAST_SUPPORT) & (most >= F.col("identifiers") * LEAST_CONFIDENCE)).select(
+        "pattern", F.coalesce(*[F.when(F.col(name) == most, F.lit(k)) for k, name in enumerate(KINDS)]).alias("meant")
+    )
+
+
+def learned_kinds(mentions: DataFrame) -> DataFrame:
     """``pattern``, ``identifier`` and ``kind`` of the unknown identifiers that trusted patterns reveal.
 
     ``mentions`` has ``pattern``, ``identifier`` and ``kind`` (null if
-    unknown).  A pattern's confidence in a kind is the share of its distinct
-    identifiers with that kind.
+    unknown).  Patterns are scored over all their identifiers, and unknown
+    identifiers over all trusted patterns that they follow: they take the kind
+    that most of those mean.  A kind learned under one pattern counts for every
+    other pattern of the identifier, so trust spreads along chains.  Kinds are
+    only added, and the rounds end when none is.
     """
     edges = stored(mentions.distinct(), "contexts")
-    known = edges
-    for _ in range(rounds):
-        votes = known.groupBy("pattern").agg(
-            F.count("*").alias("identifiers"), *[F.count_if(F.col("kind") == k).alias(KINDS[k]) for k in range(len(KINDS))]
+    unknown = edges.where("kind is null").drop("kind")
+    learned = edges.sparkSession.createDataFrame([], "identifier string, learned int")
+    while True:
+        trusted = trusted_patterns(
+            edges.join(learned, "identifier", "left").select("pattern", "identifier", F.coalesce("kind", "learned").alias("kind"))
         )
-        most = F.greatest(*KINDS)
-        trusted = votes.where((most >= LEAST_SUPPORT) & (most >= F.col("identifiers") * LEAST_CONFIDENCE)).select(
-            "pattern", F.coalesce(*[F.when(F.col(name) == most, F.lit(k)) for k, name in enumerate(KINDS)]).alias("meant")
-        )
-        new = F.when(could_be(F.col("meant"), F.col("identifier")), F.col("meant"))
-        known = stored(
-            edges.join(trusted, "pattern", "left").select("pattern", "identifier", F.coalesce("kind", new).alias("kind")),
-            "contexts",
-        )
-    return known.join(edges.where("kind is null").select("pattern", "identifier"), ["pattern", "identifier"]).where(
-        "kind is not null"
-    )
+        revealed = stored(unknown.join(trusted, "pattern").where(could_be(F.col("meant"), F.col("identifier"))), "revealed")
+        new = revealed.join(learned, "identifier", "left_anti").groupBy("identifier").agg(F.mode("meant", True).alias("learned"))
+        new = stored(new, "learned")
+        if new.isEmpty():
+            return revealed.join(learned.withColumnRenamed("learned", "meant"), ["identifier", "meant"]).select(
+                "pattern", "identifier", F.col("meant").alias("kind")
+            )
+        learned = learned.unionByName(new)
 
 
-def personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``base`` and ``learned`` spans of every document.
 
     Both are arrays of ``kind`` (place in ``KINDS``), ``start`` and ``end`` in
@@ -171,7 +181,7 @@ def personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         F.lower("match").alias("identifier"),
         known_kind(F.col("match")).alias("kind"),
     ).where("pattern <> ''")
-    learned = learned_kinds(mentions.select("pattern", "identifier", "kind"), rounds)
+    learned = learned_kinds(mentions.select("pattern", "identifier", "kind"))
     found = mentions.drop("kind").join(learned, ["pattern", "identifier"])
     base = spans.where(F.coalesce(F.col("kind") < _MENTIONS, F.lit(True)))
     base = base.withColumn("valid", F.col("match").isNotNull() & is_valid(F.col("kind"), F.col("match")))

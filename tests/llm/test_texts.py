@@ -339,6 +339,26 @@ def test_personal_data_matches_plain_patterns(spark, odd, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_trust_spreads_from_pattern_to_pattern(spark):
+    # Made-up numbers.  One pattern reveals seven numbers; only with those is the second trusted, which reveals an eighth.
+    local = [f"499-555-{7700 + i}" for i in range(20)]
+    texts = [f"Please call me on +1 (499) 555-{6500 + i} or write" for i in range(70)]
+    texts += [f"You may reach us at +1 (499) 555-{6500 + i} today" for i in range(20)]
+    texts += [f"The part has code {number} in lists" for number in local]
+    texts += [f"Please call me on {number} or write" for number in local[:7]]
+    texts += [f"You may reach us at {number} today" for number in local[:8]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    learned = {r.doc_id for r in personal_data.personal_data(docs).where("size(learned) > 0").collect()}
+    assert learned == set(range(110, 125))
+
+    contexts = [("a", f"+{i}", 3) for i in range(90)] + [("a", n, None) for n in local[:9]]
+    contexts += [("b", n, None) for n in local[:10]] + [("b", f"+{i}", 3) for i in range(5)]
+    contexts += [("c", local[9], None)] + [("c", f"+{i}", 3) for i in range(9)] + [("d", n, None) for n in local[10:]]
+    found = personal_data.learned_kinds(spark.createDataFrame(contexts, "pattern string, identifier string, kind int"))
+    want = {("a", n) for n in local[:9]} | {("b", n) for n in local[:10]} | {("c", local[9])}
+    assert {(r.pattern, r.identifier) for r in found.collect()} == want
+
+
 def test_languages_of_held_out_documents(spark, odd, empty):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held = docs.where(language.held_out(docs["doc_id"]))
