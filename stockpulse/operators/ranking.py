@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import statistics
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,8 @@ def exact_median(df: DataFrame, column: str) -> float | None:
     count, low, high = values.agg(F.count("v"), F.min("v"), F.max("v")).first()
     if not count:
         return None
+    if count <= RANGES:  # no more values than the counts of one pass
+        return statistics.median(row.v for row in values.collect())
     rank, inside, above = (count + 1) // 2, count, high
     while low < high:
         number = F.floor((F.col("v") / 2 - low / 2) / (high / 2 - low / 2) * RANGES)  # halves cannot overflow

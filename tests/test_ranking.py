@@ -40,7 +40,9 @@ def test_policy_views_rank_without_a_window(spark):
     [[], [None], [3.0], [1.0, 2.0], [5.0] * 4 + [6.0] * 4, [0.1 * i * i for i in range(999)], [1e300, -1e-300, 0.0, 0.0, None, 7.5],
      [1.0, 1.0 + 2**-52, 2.0], [float(i % 3) for i in range(1_000)]],
 )
-def test_median(spark, values):
+@pytest.mark.parametrize("ranges", [4, 1024])
+def test_median(spark, monkeypatch, values, ranges):
+    monkeypatch.setattr(ranking, "RANGES", ranges)
     df = spark.createDataFrame([(v,) for v in values], "v double")
     present = [v for v in values if v is not None]
     assert ranking.exact_median(df, "v") == (statistics.median(present) if present else None)
