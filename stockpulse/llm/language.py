@@ -14,13 +14,13 @@ labelled as a whole.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +44,7 @@ PASSES = 40
 UNKNOWN = "und"
 
 _HASHED = 1 << 15
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")  # fractions and circled digits are no letters
 
 
 def words_of(text: str | None) -> list[str]:

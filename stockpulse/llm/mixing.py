@@ -83,8 +83,8 @@ def mix_copies(
     and ``size``, ``source_size``, ``target`` and ``copies``.  ``copies`` differs from the
     expectation by less than one.  A null source is a source of its own, a null
     text has size 0, and documents of a source without words are not taken.
-    The result depends only on the rows and ``seed``; among rows with equal id
-    and size, which one gets the further copy is open.
+    The result depends only on the rows and ``seed``; rows with equal ids and
+    sizes are told apart by their texts.
     """
     blocks = docs.count() // block_rows + 1
     # Null becomes a key of its own, so that one shuffle by plain keys serves the join and the window.
@@ -100,11 +100,18 @@ def mix_copies(
         .join(targets, "key")
     )
     up_or_down = F.when(F.col("block") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
-    place = F.col("start") + F.row_number().over(Window.partitionBy("key", "block").orderBy(up_or_down, "id"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("key", "block").orderBy(up_or_down, "id", "text_hash"))
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     return (
-        docs.select(F.struct(*keep).alias("doc"), F.col("doc_id").alias("id"), key, block, word_count(F.col("text")).alias("size"))
+        docs.select(
+            F.struct(*keep).alias("doc"),
+            F.col("doc_id").alias("id"),
+            F.xxhash64("text").alias("text_hash"),
+            key,
+            block,
+            word_count(F.col("text")).alias("size"),
+        )
         .join(starts, ["key", "block"])
         .withColumn("place", place)
         .select(

@@ -102,24 +102,36 @@ def measured(docs: DataFrame, keep: tuple[str, ...] = ("*",)) -> DataFrame:
 def host_rates(failures: DataFrame) -> DataFrame:
     """``host``, ``rate`` and ``shrunk_rate`` from a table of ``host`` and the boolean ``failed``.
 
-    The prior is the beta distribution with the mean and variance of the
-    hosts' rates, each host counting once.  If the rates do not vary, or vary
-    more than any beta distribution's, the prior counts as one document.
-    Documents without a host are left out.
+    The prior is a beta distribution with the mean of the hosts' rates, each
+    host counting once.  Rates of small hosts differ by chance alone: that of
+    a host with ``n`` documents varies by ``mean * (1 - mean) * (1 / n + (1 -
+    1 / n) * likeness)``, where ``likeness`` says how much documents of one
+    host are alike.  It is fitted over all hosts by least squares, to which
+    hosts with one document add nothing, and sets how many documents the prior
+    counts for, one at least.  If hosts differ no more than by chance, every
+    host gets the mean.  Documents without a host are left out.
     """
     hosts = failures.where("host is not null").groupBy("host").agg(
         F.count("*").alias("documents"), F.sum(F.col("failed").cast("long")).alias("failures")
     )
     hosts = hosts.withColumn("rate", F.col("failures") / F.col("documents"))
-    prior = hosts.agg(F.avg("rate").alias("mean"), F.var_pop("rate").alias("variance"))
-    strength = F.when(F.col("variance") > 0, F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1)
-    prior = prior.select("mean", F.greatest(F.coalesce(strength, F.lit(1.0)), F.lit(1.0)).alias("strength"))
+    chance, weight = 1 / F.col("documents"), 1 - 1 / F.col("documents")
+    sums = hosts.agg(
+        F.avg("rate").alias("mean"),
+        F.sum(weight).alias("weights"),
+        F.sum(weight * F.col("rate")).alias("rates"),
+        F.sum(weight * F.col("rate") * F.col("rate")).alias("squares"),
+        F.sum(weight * chance).alias("by_chance"),
+        F.sum(weight * weight).alias("squared_weights"),
+    )
+    mean = F.col("mean")
+    spread = F.col("squares") - 2 * mean * F.col("rates") + mean * mean * F.col("weights")
+    likeness = F.try_divide(F.try_divide(spread, mean * (1 - mean)) - F.col("by_chance"), F.col("squared_weights"))
+    strength = F.when(likeness > 0, F.greatest(1 / likeness - 1, F.lit(1.0)))
+    shrunk = (F.col("failures") + mean * F.col("strength")) / (F.col("documents") + F.col("strength"))
+    prior = sums.select("mean", strength.alias("strength"))
     return hosts.join(F.broadcast(prior)).select(  # the prior is a single row
-        "host",
-        "rate",
-        ((F.col("failures") + F.col("mean") * F.col("strength")) / (F.col("documents") + F.col("strength"))).alias(
-            "shrunk_rate"
-        ),
+        "host", "rate", F.coalesce(shrunk, mean).alias("shrunk_rate")
     )
 
 

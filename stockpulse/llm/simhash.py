@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm.batches import in_pieces
@@ -42,6 +42,9 @@ COMPARE_AT_ONCE = 1 << 18
 #: Words of 64 fingerprints that are laid out as bit planes at once; a larger bucket is laid out whole.
 WORDS_AT_ONCE = 1 << 14
 
+#: Fingerprints that a task reads before it compares those of all complete buckets.
+ROWS_AT_ONCE = 1 << 20
+
 
 def shingle_hashes(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Unsigned XXH64 (seed 42) of every run of ``words`` words, repeats included; A-Z count as a-z.
@@ -65,17 +68,25 @@ def fingerprint(hashes: np.ndarray) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a signed long holding the 64 bits) of every row's whole text."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (a signed long holding the 64 bits) of every row's whole text."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
             prints = np.array([fingerprint(shingle_hashes(t, words)) for t in batch.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"]
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(prints.view(np.int64))],
+                ["doc_id", "text_hash", "fingerprint"],
             )
 
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return narrow.mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    narrow = docs.select(
+        F.col("doc_id").cast("long"), text_hash(docs["text"]).alias("text_hash"), F.col("text").cast("string")
+    )
+    return narrow.mapInArrow(compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
+
+
+def text_hash(text: Column) -> Column:
+    """A number that tells rows with equal ids apart by their texts."""
+    return F.xxhash64(text.cast("string"))
 
 
 def bucket_masks(radius: int, agreeing: int = AGREEING_PARTS) -> list[int]:
@@ -142,6 +153,27 @@ def _exceeds(count: np.ndarray, radius: int) -> np.ndarray:
     return equal
 
 
+def whole_buckets(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.Table]:
+    """Gather batches sorted by ``mask`` and ``key`` into tables of complete buckets, each of about ``rows`` rows."""
+    held: list[pa.RecordBatch] = []
+    count, limit = 0, rows
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count < limit:
+            continue
+        table = pa.Table.from_batches(held)
+        mask, key = table.column("mask").to_numpy(), table.column("key").to_numpy()
+        earlier = np.flatnonzero((mask != mask[-1]) | (key != key[-1]))
+        last = int(earlier[-1]) + 1 if len(earlier) else 0  # where the last bucket starts, which may go on
+        if last:
+            yield table.slice(0, last)
+        held, count = table.slice(last).to_batches(), len(mask) - last
+        limit = max(rows, 2 * count)
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 def fingerprint_links(prints: DataFrame, radius: int = MOST_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within ``radius`` bits of each other.
 
@@ -154,9 +186,10 @@ def fingerprint_links(prints: DataFrame, radius: int = MOST_BITS) -> DataFrame:
     )
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if table.num_rows < 2:
-            return
+        for table in whole_buckets(batches):
+            yield from links_of(table)
+
+    def links_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
         mask, key, prints = (table.column(c).to_numpy() for c in ("mask", "key", "fingerprint"))
         new = np.flatnonzero(np.concatenate([[True], (mask[1:] != mask[:-1]) | (key[1:] != key[:-1]), [True]]))
         sizes = np.diff(new)
@@ -182,32 +215,50 @@ def fingerprint_links(prints: DataFrame, radius: int = MOST_BITS) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MOST_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
+    """``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` and ``first_hash`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links,
     the document itself included.  Documents without words, null texts
     included, have fingerprint zero and are linked like any other.  Rows with
-    equal ids are linked only through their texts.  An empty table gives no
-    rows.
+    equal ids are linked only through their texts; ``first_hash`` says which
+    text of a group goes with its smallest id.  An empty table gives no rows.
     """
     prints = stored(fingerprints(docs, words), "fingerprints")
     groups = connected_components(fingerprint_links(prints, radius))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")  # ids before rows without one
+    first = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
     reached = first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    smallest = reached.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = reached.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = reached.groupBy("component").agg(F.min("first").alias("first"))
+    classes = reached.drop("first").join(smallest, "component").select(
+        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("first_hash")
+    )
+    return prints.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "first_hash")
 
 
 def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MOST_BITS) -> DataFrame:
     """Keep of each group of near copies the document with the smallest id; columns stay as they are.
 
-    Documents without an id are kept.
+    Documents without an id come last.  Of rows with equal ids, those go whose
+    own text is a near copy; of rows with equal ids and texts one stays, and
+    which one is open.
     """
-    copies = near_copies(docs, words, radius).where("doc_id > component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    copies = near_copies(docs, words, radius)
+    keys = copies.groupBy(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).agg(
+        F.count("*").alias("rows"),
+        F.first(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("first_hash"))).alias("stays"),
+    )
+    keys = stored(keys.where("NOT stays OR rows > 1"), "copies")
+
+    def same_row(key: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(key["copy_id"]) & (text_hash(docs["text"]) == key["copy_hash"])
+
+    single = docs.join(keys, same_row(keys), "left_anti")
+    repeated = keys.where("stays")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, same_row(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

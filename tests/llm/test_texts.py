@@ -11,7 +11,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -141,6 +143,50 @@ def test_bad_host_takes_its_documents_along(spark):
     )
 
 
+def test_hosts_that_differ_by_chance_get_the_mean(spark):
+    # Made-up verdicts: 10,000 hosts with one document each, 30% of which fail, and two larger hosts.
+    chance = spark.range(10_000).selectExpr("concat('h', id) AS host", "id % 10 < 3 AS failed")
+    rates = [r.shrunk_rate for r in quality.host_rates(chance).collect()]
+    assert np.allclose(rates, 0.3)
+    larger = spark.range(400).selectExpr("if(id < 200, 'junk', 'fine') AS host", "id < 200 AS failed")
+    by_host = {r.host: r.shrunk_rate for r in quality.host_rates(chance.unionByName(larger)).collect()}
+    assert by_host["junk"] > 0.95 and by_host["fine"] < 0.05
+
+
+def test_symbols_and_repeated_lines_are_counted():
+    text = "a #b\n\nx & y\n \na #b\nx & y\na #b\n"
+    assert quality.measure(text) == (12, 15, 5, 3, 0)
+
+
+def plain_fingerprint(text: str) -> int:
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    runs = [words[i : i + 3] for i in range(len(words) - 2)] or [words] * bool(words)
+    hashes = [xxhash.xxh64(" ".join(run).encode(), seed=42).intdigest() for run in runs]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+@given(st.text(st.sampled_from("aBÉ \n\u00a0\x1c"), max_size=60))
+@settings(max_examples=200, deadline=None)
+def test_fingerprints_match_plain_counts(text):
+    assert simhash.fingerprint(simhash.shingle_hashes(text)) == plain_fingerprint(text)
+
+
+def test_one_row_of_each_group_stays(spark):
+    other = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, LINE, "a"), (2, LINE, "b"), (2, other, "c"), (3, other, "d"), (4, other[:90], "e"), (4, other[:90], "e"), (None, LINE, "f")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, copy_id string")
+    kept = sorted(simhash.without_near_copies(docs).collect())
+    assert [(r.doc_id, r.copy_id) for r in kept] == [(1, "a"), (2, "c"), (4, "e")]
+
+
+def test_buckets_are_read_whole():
+    keys = np.repeat(np.arange(25), [3, 40, 1, 1, 7] + [4] * 20)
+    table = pa.table({"mask": np.zeros(132, np.int64), "key": keys})
+    parts = [t.column("key").to_pylist() for t in simhash.whole_buckets(table.to_batches(max_chunksize=4), rows=8)]
+    assert sum(parts, []) == keys.tolist() and len(parts) > 5
+    assert sum(len(set(part)) for part in parts) == 25
+
+
 def test_near_copies_match_all_pairs(spark, odd, empty):
     random = np.random.default_rng(3)
     base = random.integers(0, 1 << 62, 20)
@@ -256,6 +302,21 @@ def test_targets_are_reshared(spark, odd, empty):
     assert mixing.mix_copies(empty).count() == 0
 
 
+def test_copies_match_a_plain_walk_along_the_line(spark):
+    random = np.random.default_rng(5)
+    rows = [(i, "w " * int(n), f"s{i % 3}") for i, n in enumerate(random.integers(1, 60, 300))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = mixing.mix_copies(docs).collect()
+    for source, copies in {r.doc.source: [x for x in got if x.doc.source == r.doc.source] for r in got}.items():
+        each, place, expected = copies[0].target / copies[0].source_size, 0.0, {}
+        offset = spark.range(1).selectExpr(f"pmod(xxhash64('={source}', 0), 1048576) / 1048576D").first()[0]
+        for size, doc_id in sorted((r.size, r.doc.doc_id) for r in copies):  # one block, so sizes go up
+            expected[doc_id] = int(offset + place + each) - int(offset + place)
+            place += each
+        assert sum(r.copies != expected[r.doc.doc_id] for r in copies) == 0
+        assert abs(sum(r.size * r.copies for r in copies) - copies[0].target) <= 60
+
+
 def test_passages_of_earlier_documents_go(spark, odd, empty):
     rows = {(r.doc_id, r.n_bytes): r for r in repeats.without_repeats(odd).collect()}
     size = len(LINE)
@@ -368,6 +429,8 @@ def test_languages_of_held_out_documents(spark, odd, empty):
     rows = {r.doc_id: r for r in language.predict(odd, model).collect()}
     assert rows[1].lang_pred == rows[2].lang_pred == rows[3].lang_pred == "und" and rows[1].score == 0
     assert rows[4].lang_pred == "en" and 0.25 < rows[4].score <= 1
+    signs = spark.createDataFrame([(1, "½ ² ① Ⅷ 7_")], "doc_id bigint, text string")
+    assert language.predict(signs, model).first().lang_pred == "und"
     nothing = language.train_on(empty.selectExpr("text", "source AS lang"))
     assert {r.lang_pred for r in language.predict(odd, nothing).collect()} == {"und"}
 
