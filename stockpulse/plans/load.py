@@ -16,6 +16,7 @@ from stockpulse import schema
 from stockpulse.operators import quality
 from stockpulse.operators.cleaning import clean_order_export
 from stockpulse.session import run_folder
+from stockpulse.sources import store
 from stockpulse.sources.facts import write_fact_table
 from stockpulse.sources.tables import spread_for_cpu_work
 
@@ -98,16 +99,10 @@ def ingest_order_lines(
         if not row["match"]:
             raise RuntimeError(f"stored {row['stored_rows']} rows, source had {metrics.rows}")
     if staging_path is None:
-        _delete_own_folder(spark, staging)
+        store.delete_own(spark, staging)
     return IngestResult(table_path, metrics, recon)
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that this run made."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def ingest_order_export(spark: SparkSession, raw: DataFrame, table_path: str, strict: bool = True) -> IngestResult:
     """Check and clean the later delivery and write it as its own table."""
     metrics = validate_feed(raw, strict=strict)

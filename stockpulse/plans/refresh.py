@@ -14,6 +14,7 @@ import logging
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,8 @@ from stockpulse.plans.policy import INVENTORY_POLICY_SQL, policy_sql
 from stockpulse.plans.upsert import ORDER_UPSERT_SQL, around_delivery, feed_table, read_merged, upsert_delivery
 from stockpulse.session import checkpoint_root, run_folder
 from stockpulse.sources import files, store
-from stockpulse.sources.facts import read_fact_table
 from stockpulse.sources.tables import read_table
-from stockpulse.sources.versions import source_signature
+from stockpulse.sources.versions import read_current, replace_table, source_signature
 
 log = logging.getLogger(__name__)
 
@@ -198,14 +198,16 @@ def run_nightly(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame
 
     The same ``work_dir`` serves every night.  If the last run over this very
     feed stopped, its finished stages are skipped; otherwise all stages run.
-    If the load fails, later stages do not run and the error propagates.
+    If the load fails, later stages do not run, the fact table of the night
+    before stays current and the error propagates.
     Returns one row per stage: its name, whether it ran or was skipped, and its
     output path.
     """
     fact_path = os.path.join(work_dir, "fact", "order_lines")
     run = StagedRun(spark, os.path.join(work_dir, "_progress", source_signature(spark, raw)))
-    run.stage("ingest", fact_path, lambda: ingest_order_lines(spark, raw, fact_path))
-    run.publish(read_fact_table(spark, fact_path), work_dir)
+    load = partial(ingest_order_lines, spark, raw)
+    run.stage("ingest", fact_path, lambda: replace_table(spark, fact_path, load))
+    run.publish(read_current(spark, fact_path), work_dir)
     return run.finish()
 
 

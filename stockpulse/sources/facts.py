@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse import schema
+from stockpulse.sources.clustering import with_curve
 
-# Columns the fact table is clustered by, so scans filtered on a category or
-# a range of days skip the files and row groups outside it.
-FACT_LAYOUT = ("category_name", "order_date")
+# Columns the fact table is clustered by, so scans filtered on a category and
+# days, or on a shipping mode and status, skip most files and row groups.
+FACT_LAYOUT = ("category_name", "order_date", "shipping_mode", "order_status")
 
 
 # Rows per fact-table file: about half a gigabyte of compressed Parquet.
@@ -27,27 +28,29 @@ def write_fact_table(
     layout: tuple[str, ...] = FACT_LAYOUT,
     rows: int | None = None,
 ) -> None:
-    """Overwrite the fact table at ``path``, clustered by ``layout``.
+    """Overwrite the fact table at ``path``, clustered by those columns of ``layout`` that it has.
 
-    Range partitioning on (category, day) splits a hot category over many
-    files by day, and sorting within each file keeps Parquet min/max
-    statistics tight for both columns.  The file count follows the row count
+    Files are ranges of a curve that runs through all layout columns at once,
+    so a lookup by any of them finds its rows in few files, and sorting within
+    each file keeps Parquet min/max statistics tight.  The file count follows the row count
     (counted here when not given), so files stay near half a gigabyte at any
     scale; it is passed explicitly so adaptive execution keeps the files apart
     for parallel reads.
     """
     spark = clean.sparkSession
+    layout = tuple(c for c in layout if c in clean.columns)
     n = fact_file_count(spark, clean.count() if rows is None else rows)
     # A per-row tiebreaker after the layout columns lets the range partitioner
-    # split even a single (category, day) holding a large share of the rows.
+    # split even a single combination of values holding a large share of the rows.
     # The id is fixed by the input split and row position, so a retried task
     # sends each row to the same partition.
     spread = F.monotonically_increasing_id().alias("_spread")
     (
-        clean.select("*", spread)
-        .repartitionByRange(n, *layout, "_spread")
-        .sortWithinPartitions(*layout)
-        .drop("_spread")
+        with_curve(clean, layout, n)
+        .select("*", spread)
+        .repartitionByRange(n, "_cell", *layout, "_spread")
+        .sortWithinPartitions("_cell", *layout)
+        .drop("_cell", "_spread")
         .write.mode("overwrite")
         .parquet(path)
     )

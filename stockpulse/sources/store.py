@@ -41,6 +41,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling run made itself."""
+    files, place = _at(spark, folder)
+    files.delete(place, True)
+
+
 def names(spark: SparkSession, folder: str, ending: str) -> list[str]:
     """The sorted names in ``folder`` with this ending; none if there is no such folder."""
     files, place = _at(spark, folder)

@@ -11,7 +11,8 @@ import hashlib
 import json
 import os
 import time
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,26 @@ def current_version(spark: SparkSession, log: str) -> str | None:
     return newest and newest["path"]
 
 
+def replace_table(spark: SparkSession, table: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a new folder and make it the current version of ``table``; returns the folder.
+
+    Readers find the version before until the new one is whole.  Versions
+    before it stay, for readers that still use them.
+    """
+    folder = os.path.join(table, "versions", uuid.uuid4().hex)
+    write(folder)
+    record_version(spark, os.path.join(table, "log"), folder)
+    return folder
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a ``table`` that ``replace_table`` writes."""
+    path = current_version(spark, os.path.join(table, "log"))
+    if path is None:
+        raise FileNotFoundError(f"{table} has no version yet")
+    return spark.read.parquet(path)
+
+
 def source_signature(spark: SparkSession, source: str | DataFrame) -> str:
     """A short text that changes when a file of the source is added, removed or replaced.
 

@@ -1,12 +1,14 @@
 """Streaming planning tables kept current as order lines arrive.
 
 Each job keeps a keyed aggregate as streaming state and, after every
-micro-batch, rewrites its result table from the complete state.  No
+micro-batch, writes a new version of its result table from the complete state,
+which ``stockpulse.sources.versions.read_current`` reads.  A batch that stops
+halfway leaves the version before it in place.  No
 watermark is set: a line that arrives months after its order day still
 updates its day.  The state stays small because its keys are bounded by
 categories (or modes) times calendar days, not by lines.
 
-Rewriting a table from the complete state is idempotent, so when a batch is
+Writing a table from the complete state is idempotent, so when a batch is
 replayed after a failure its result is written again unchanged; the
 checkpoint keeps the files taken and the state, so restarts never count a
 line twice.
@@ -23,8 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from stockpulse.operators import demand, reliability
 from stockpulse.operators import policy as policy_ops
 from stockpulse.operators.cleaning import clean_order_lines
+from stockpulse.sources import store
+from stockpulse.sources.versions import replace_table
 from stockpulse.streaming.feed import AVAILABLE_NOW
 
+#: Versions of its result that a running stream keeps, so that readers can finish with one that was replaced.
+KEPT_VERSIONS = 5
+
 
 def _rewrite_each_batch(
     state: DataFrame,
@@ -33,8 +40,12 @@ def _rewrite_each_batch(
     checkpoint_path: str,
     trigger: dict | None,
 ) -> StreamingQuery:
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(table_path)
+        written.append(replace_table(batch.sparkSession, table_path, finish(batch).write.parquet))
+        if len(written) > KEPT_VERSIONS:
+            store.delete_own(batch.sparkSession, written.pop(0))
 
     return (
         state.writeStream.outputMode("complete")
@@ -76,7 +87,7 @@ def start_inventory_policy(raw_stream: DataFrame, table_path: str, checkpoint_pa
 
     The state is the policy's mergeable parts per (category, day); a late
     line changes its own day's part.  After each batch the parts are pooled
-    into the policy and the policy table is rewritten.
+    into the policy and written as a new version.
     """
     inputs = policy_ops.policy_input(clean_order_lines(raw_stream))
     parts = policy_ops.policy_day_parts(inputs)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.plans import refresh as plans
 from stockpulse.sources.tables import read_table
+from stockpulse.sources.versions import read_current
 from tests.oracle import assert_same_rows
 
 
@@ -83,7 +84,7 @@ def test_nightly_runs_again_for_a_new_feed_and_after_a_finished_run(spark, sf000
         for _ in range(2):
             report = plans.run_nightly(spark, spark.read.parquet(feed), f"{scratch_dir}/work").collect()
             assert {r.status for r in report} == {"ran"} and len(report) == 4
-        assert spark.read.parquet(f"{scratch_dir}/work/fact/order_lines").count() == spark.read.parquet(feed).count()
+        assert read_current(spark, f"{scratch_dir}/work/fact/order_lines").count() == spark.read.parquet(feed).count()
 
 
 def test_refused_feed_reaches_no_analysis(spark, sf0001, scratch_dir):
