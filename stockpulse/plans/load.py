@@ -1,7 +1,7 @@
 """The validated load of the order-line feed and of later deliveries.
 
 The load cleans the feed once into a staging table with the checks riding on
-that pass, lays the table out by category and order day, and counts what was
+that pass, clusters the table for lookups, and counts what was
 stored.  Nothing is published before the checks have passed.
 """
 
@@ -81,8 +81,7 @@ def ingest_order_lines(
     """Clean, validate, write and reconcile the order-line fact table.
 
     The feed is cleaned once into a staging table, the checks are applied,
-    and only then is the fact table overwritten, clustered by category and
-    order day.  A rerun with the same feed leaves the same table.  In strict
+    and only then is the fact table overwritten, clustered for lookups.  A rerun with the same feed leaves the same table.  In strict
     mode negative quantities or lead times fail the load before the fact
     table is touched, and a stored row count that differs from the source
     count raises.
