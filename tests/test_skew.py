@@ -6,7 +6,7 @@ import glob
 from pyspark.sql import functions as F
 
 from stockpulse.operators import upsert
-from stockpulse.sources.facts import write_fact_table
+from stockpulse.sources.facts import fact_file_count, write_fact_table
 
 
 def test_hot_category_day_spreads_over_files(spark, scratch_dir):
@@ -42,3 +42,8 @@ def test_many_copies_of_one_line_merge_to_one_version(spark):
     )
     rows = upsert.latest_versions(base.unionByName(later)).collect()
     assert [(r.order_item_id, r.order_status, r.origin) for r in rows] == [(7, "COMPLETE", "export")]
+
+
+def test_tasks_of_the_load_do_not_grow_with_the_feed(spark):
+    for rows in (20_000_000, 120_000_000):
+        assert rows / fact_file_count(spark, rows) <= 500_000
