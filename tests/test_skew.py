@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators import upsert
 from stockpulse.sources.facts import fact_file_count, write_fact_table
+from stockpulse.sources.tables import spread_for_cpu_work
 
 
 def test_hot_category_day_spreads_over_files(spark, scratch_dir):
@@ -47,3 +48,7 @@ def test_many_copies_of_one_line_merge_to_one_version(spark):
 def test_tasks_of_the_load_do_not_grow_with_the_feed(spark):
     for rows in (20_000_000, 120_000_000):
         assert rows / fact_file_count(spark, rows) <= 500_000
+    cores = spark.sparkContext.defaultParallelism
+    splits = cores - 1  # a feed with fewer splits than cores, each as large as a split may be
+    assert spread_for_cpu_work(spark.range(0, 1000, 1, splits)).rdd.getNumPartitions() >= 3 * splits
+    assert spread_for_cpu_work(spark.range(0, 1000, 1, 1)).rdd.getNumPartitions() == cores
