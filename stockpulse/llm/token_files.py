@@ -21,6 +21,8 @@ import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,15 @@ DOCUMENT_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids
 # A single space between two words starts a new pre-token in the GPT-2 split pattern, so texts can be cut there.
 _BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 
+# White space besides spaces and line breaks, up to U+3000, and what keeps a space in a text without it from being a cut.
+_RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+_NO_CUTS = ("  ", " \n", "\n ")
+
+#: What follows the letters of a word is remembered up to this length.
+TAIL_CHARS = 8
+
+_token_id = attrgetter("id")
+
 _LETTERS = regex.compile(r"\p{L}*")
 
 # The GPT-2 split pattern, and the setting under which a tokenizer applies it to texts as they are.
@@ -66,6 +77,13 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in kept} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
+def cut_at_spaces(text: str) -> list[str]:
+    """A text cut at single spaces, so that its parts have the pre-tokens of the whole if each but the first follows a space."""
+    if any(map(text.__contains__, _RARE_SPACES)) or any(map(text.__contains__, _NO_CUTS)):
+        return _BETWEEN_WORDS.split(text)
+    return text.split(" ")
+
+
 class WordIds(dict):
     """Little-endian 32-bit token ids of each word after a space, encoded at first sight.
 
@@ -84,6 +102,12 @@ class WordIds(dict):
         self.in_words = settings["normalizer"] is None and _SPLITS_AS_IS.items() <= split.items()
         self.letters = byte_letters()
         self.before: dict[str, bytes] = {}
+        self.tail_ids = lru_cache(4096)(self.ids)
+
+    def model_ids(self, piece: str) -> bytes:
+        """The ids of a pre-token in the letters of the vocabulary."""
+        ids = list(map(_token_id, self.model.tokenize(piece)))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def piece_ids(self, piece: str) -> bytes:
         """The ids of one pre-token."""
@@ -91,23 +115,26 @@ class WordIds(dict):
             piece = piece.replace(" ", self.letters[32])
         else:
             piece = piece.encode().decode("latin-1").translate(self.letters)
-        ids = [token.id for token in self.model.tokenize(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return self.model_ids(piece)
 
     def ids(self, text: str) -> bytes:
         """The ids of a text without control tokens."""
         return b"".join(map(self.piece_ids, _PRE_TOKENS.findall(text)))
 
+    def mixed_ids(self, word: str) -> bytes:
+        """The ids of a word after a space, whatever its characters."""
+        end = _LETTERS.match(word).end()
+        if end == len(word):
+            return self.piece_ids(" " + word)
+        if not end:
+            return self.ids(" " + word)
+        tail = word[end:]  # what follows a letter and is none starts a new pre-token
+        return self[word[:end]] + (self.tail_ids(tail) if len(tail) <= TAIL_CHARS else self.ids(tail))
+
     def __missing__(self, word: str) -> bytes:
         found = self.before.get(word)
         if found is None:
-            end = _LETTERS.match(word).end()
-            if end == len(word):
-                found = self.piece_ids(" " + word)
-            elif end:  # what follows a letter and is none starts a new pre-token
-                found = self[word[:end]] + self.ids(word[end:])
-            else:
-                found = self.ids(" " + word)
+            found = self.model_ids(self.letters[32] + word) if word.isascii() and word.isalpha() else self.mixed_ids(word)
         if len(word) <= 64:
             if len(self) >= KNOWN_WORDS:
                 self.before = dict(self)
@@ -119,7 +146,7 @@ class WordIds(dict):
         """The ids of a whole text, as the tokenizer gives them for the text in one piece."""
         if not self.in_words or any(token in text for token in self.control):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        head, *words = _BETWEEN_WORDS.split(text)
+        head, *words = cut_at_spaces(text)
         return self.ids(head) + b"".join(map(self.__getitem__, words))
 
 

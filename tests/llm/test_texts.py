@@ -83,6 +83,20 @@ def test_texts_are_encoded_as_in_one_piece(monkeypatch):
     assert len(tokenizer.encode("a <|endoftext|> b", add_special_tokens=False).ids) == 4
 
 
+def test_punctuation_after_words_is_encoded_once():
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        words = token_files.WordIds(file.read())
+    words.encode("Some words, others, more, and again, others.")
+    assert words.tail_ids.cache_info().misses == 2
+
+
+@pytest.mark.parametrize(
+    "parts", [[""], ["a", "b\nc", "d"], ["a  b", "c"], ["a \n b", "c"], ["a\n b", "c"], ["a\u3000 b", "c"], ["é\x1c b", "c"]]
+)
+def test_texts_are_cut_between_words_only(parts):
+    assert token_files.cut_at_spaces(" ".join(parts)) == parts
+
+
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), min_size=1, max_size=200))
 @settings(max_examples=60, deadline=None)
 def test_packed_ids_come_back(ids):
